@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what some jobs return, written in the plain form (inequality joins,
+recursive CTEs) so that it checks the Spark rewrites independently.  Input tables are
+views named after the Parquet tables."""
+
+ORACLES: dict[str, str] = {}
