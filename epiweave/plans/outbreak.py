@@ -321,3 +321,139 @@ def reachable_outbreak_reports(spark: SparkSession, tables_dir: str, disease: st
     dist = tv.shortest_hops(g, g.find("Disease", name=disease), max_hops)
     dons = g.nodes("DON").select(F.col("id").alias("node"), F.col("name").alias("don_id"))
     return dist.join(dons, "node").select("don_id", F.col("hops").cast("int").alias("hops"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+CLEAN_SYMPTOMS_SQL = f"""
+SELECT unique_id, {_STRIP.format(c='disease')} AS disease, {_STRIP.format(c='symptom')} AS symptom, frequency
+FROM symptom_links WHERE {_STRIP.format(c='disease')} <> 'Disease'
+"""
+
+CLEAN_COUNTRIES_SQL = f"""
+SELECT line_no, {_STRIP.format(c='iso3')} AS iso3, {_STRIP.format(c='name')} AS name,
+       nullif({_STRIP.format(c='region')}, '') AS region FROM country_lookup
+"""
+
+INFLUENZA_SUBTYPES_SQL = """
+SELECT DISTINCT don_id, disease_level2 AS subtype FROM outbreak_news
+WHERE disease_level1 = 'Influenza A' AND disease_level2 <> 'NA'
+"""
+
+DISEASE_SEARCH_TERMS_SQL = """
+SELECT level1, level2, CASE WHEN level2 <> '' THEN level1 || ' ' || level2 ELSE level1 END AS term FROM (
+  SELECT DISTINCT CASE WHEN disease_level1 IS NULL OR disease_level1 = 'NA' THEN '' ELSE disease_level1 END AS level1,
+                  CASE WHEN disease_level2 IS NULL OR disease_level2 = 'NA' THEN '' ELSE disease_level2 END AS level2
+  FROM outbreak_news)
+"""
+
+EXPORT_DISEASE_VOCABULARY_SQL = """
+SELECT source, name, CAST(row_number() OVER (PARTITION BY source ORDER BY encode(name)) AS INTEGER) AS rank FROM (
+  SELECT DISTINCT 'catalog' AS source, name FROM disease_catalog WHERE name IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'bulletin', first(disease_level1 ORDER BY source_row) FROM outbreak_news GROUP BY don_id)
+WHERE name IS NOT NULL
+"""
+
+DISEASE_NODES_SQL = "SELECT DISTINCT 'Disease:' || name AS id, name FROM disease_catalog WHERE name IS NOT NULL"
+CATEGORY_NODES_SQL = ("SELECT DISTINCT 'SyndromicCategory:' || disease_type AS id, disease_type AS name "
+                      "FROM disease_catalog WHERE disease_type IS NOT NULL")
+CATEGORY_EDGES_SQL = """
+SELECT disease_type AS category, name AS disease, count(*) AS edges FROM disease_catalog
+WHERE name IS NOT NULL AND disease_type IS NOT NULL GROUP BY 1, 2
+"""
+SYMPTOM_NODES_SQL = f"SELECT DISTINCT 'Symptom:' || symptom AS id, symptom AS name FROM ({CLEAN_SYMPTOMS_SQL})"
+SYMPTOM_EDGES_SQL = f"""
+SELECT * FROM ({CLEAN_SYMPTOMS_SQL}) s WHERE s.disease IN (SELECT name FROM disease_catalog WHERE name IS NOT NULL)
+"""
+COUNTRY_NODES_SQL = f"""
+SELECT 'Country:' || iso3 AS id, iso3, first(name ORDER BY line_no) AS name, first(region ORDER BY line_no) AS region
+FROM ({CLEAN_COUNTRIES_SQL}) GROUP BY iso3
+"""
+REGION_NODES_SQL = f"SELECT DISTINCT 'Region:' || region AS id, region AS name FROM ({CLEAN_COUNTRIES_SQL}) WHERE region IS NOT NULL"
+REGION_EDGES_SQL = f"SELECT DISTINCT region, iso3 FROM ({CLEAN_COUNTRIES_SQL}) WHERE region IS NOT NULL"
+
+OUTBREAK_REPORT_NODES_SQL = """
+SELECT 'DON:' || don_id AS id, don_id, first(link ORDER BY source_row) AS link,
+       first(headline ORDER BY source_row) AS headline, first(report_date ORDER BY source_row) AS report_date,
+       count(*) AS lines
+FROM outbreak_news GROUP BY don_id
+"""
+
+OUTBREAK_EDGES_SQL = f"""
+SELECT source_row, don_id, code AS iso3, notes, cases_total, deaths, cases_confirmed, outbreak_epicenter
+FROM (SELECT *, CASE WHEN country = 'Global' THEN 'GLB' ELSE iso END AS code FROM outbreak_news)
+WHERE code IN (SELECT iso3 FROM ({CLEAN_COUNTRIES_SQL}))
+"""
+
+NAME_CROSSWALK_SQL = """
+SELECT dons_diseases AS source_name, arg_max(diseases, line_no) AS canonical
+FROM disease_crosswalk WHERE line_no <> 1 GROUP BY dons_diseases
+"""
+
+MENTION_EDGES_SQL = f"""
+SELECT p.don_id, p.level1, x.canonical AS disease
+FROM (SELECT DISTINCT don_id, disease_level1 AS level1 FROM outbreak_news) p
+JOIN ({NAME_CROSSWALK_SQL}) x ON x.source_name = p.level1
+WHERE x.canonical IN (SELECT name FROM disease_catalog WHERE name IS NOT NULL)
+"""
+
+DISEASE_SYMPTOMS_SQL = f"SELECT unique_id, symptom, frequency FROM ({SYMPTOM_EDGES_SQL}) WHERE disease = 'Influenza'"
+
+DISEASE_OUTBREAKS_SQL = f"""
+SELECT m.disease, m.don_id, m.level1, o.source_row, o.iso3
+FROM ({MENTION_EDGES_SQL}) m JOIN ({OUTBREAK_EDGES_SQL}) o ON o.don_id = m.don_id
+"""
+
+RELATED_DISEASES_SQL = f"""
+WITH ce AS ({CATEGORY_EDGES_SQL})
+SELECT b.disease AS related,
+       sum(CASE WHEN b.disease = a.disease THEN a.edges * (a.edges - 1) ELSE a.edges * b.edges END) AS paths
+FROM ce a JOIN ce b ON a.category = b.category WHERE a.disease = 'Influenza'
+GROUP BY b.disease HAVING sum(CASE WHEN b.disease = a.disease THEN a.edges * (a.edges - 1) ELSE a.edges * b.edges END) > 0
+"""
+
+_BULLETIN_DATE_SQL = """coalesce(
+  CASE WHEN regexp_full_match(report_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(report_date, '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_full_match(trim(report_date), '[0-9]{1,2}\\s+[A-Za-z]+\\s+[0-9]{4}') THEN CAST(try_strptime(
+     regexp_replace(trim(report_date), '\\s+', ' ', 'g'), '%d %B %Y') AS DATE) END)"""
+
+LATEST_OUTBREAK_REPORTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY report_date DESC, don_id) AS INTEGER) AS rank, don_id, report_date, headline
+FROM (SELECT don_id, {_BULLETIN_DATE_SQL.replace('report_date', 'first(report_date ORDER BY source_row)')} AS report_date,
+             first(headline ORDER BY source_row) AS headline FROM outbreak_news GROUP BY don_id)
+WHERE report_date IS NOT NULL ORDER BY report_date DESC, don_id LIMIT 10
+"""
+
+OUTBREAK_COUNTRY_YEAR_SUMMARY_SQL = f"""
+WITH d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY don_id, link, headline, report_date,
+             country, iso, disease_level1, disease_level2, notes, cases_total, deaths, cases_confirmed,
+             outbreak_epicenter, received_at ORDER BY source_row) AS rn FROM outbreak_news) WHERE rn = 1),
+l AS (SELECT *, CASE WHEN country = 'Global' THEN 'GLB' ELSE iso END AS code, year({_BULLETIN_DATE_SQL}) AS year FROM d)
+SELECT code AS iso3, CAST(year AS INTEGER) AS year, count(DISTINCT don_id) AS reports, count(*) AS lines,
+  CAST(sum(CASE WHEN regexp_full_match(replace(cases_total, ',', ''), '[0-9]+') THEN CAST(replace(cases_total, ',', '') AS BIGINT) END) AS BIGINT) AS cases,
+  CAST(sum(CASE WHEN regexp_full_match(replace(deaths, ',', ''), '[0-9]+') THEN CAST(replace(deaths, ',', '') AS BIGINT) END) AS BIGINT) AS deaths
+FROM l WHERE code IN (SELECT iso3 FROM ({CLEAN_COUNTRIES_SQL})) AND year IS NOT NULL GROUP BY code, year
+"""
+
+TERRITORY_LOOKUP_MISMATCHES_SQL = f"""
+SELECT 'feed' AS source, territory AS value, count(*) AS lines,
+       {_STRIP.format(c='territory')} IN (SELECT name FROM country_lookup) AS stripped_match
+FROM flu_reports WHERE territory NOT IN (SELECT name FROM country_lookup) GROUP BY territory
+UNION ALL
+SELECT 'bulletin', code, count(*), {_STRIP.format(c='code')} IN (SELECT iso3 FROM country_lookup)
+FROM (SELECT CASE WHEN country = 'Global' THEN 'GLB' ELSE iso END AS code FROM outbreak_news)
+WHERE code IS NOT NULL AND code NOT IN (SELECT iso3 FROM country_lookup) GROUP BY code
+"""
+
+PARSE_OUTBREAK_FEED_SQL = f"""
+SELECT source_row, don_id, {_BULLETIN_DATE_SQL} AS report_date, country,
+  CASE WHEN iso IN ('NA', '') THEN NULL ELSE iso END AS iso, disease_level1 AS level1,
+  CASE WHEN disease_level2 IN ('NA', '') THEN NULL ELSE disease_level2 END AS level2,
+  CASE WHEN regexp_full_match(replace(cases_total, ',', ''), '[0-9]+') THEN CAST(replace(cases_total, ',', '') AS BIGINT) END AS cases_total,
+  CASE WHEN regexp_full_match(replace(deaths, ',', ''), '[0-9]+') THEN CAST(replace(deaths, ',', '') AS BIGINT) END AS deaths,
+  CASE WHEN regexp_full_match(replace(cases_confirmed, ',', ''), '[0-9]+') THEN CAST(replace(cases_confirmed, ',', '') AS BIGINT) END AS cases_confirmed
+FROM outbreak_news WHERE {_BULLETIN_DATE_SQL} IS NOT NULL
+"""

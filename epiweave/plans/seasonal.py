@@ -136,3 +136,127 @@ def deviation_panel(spark: SparkSession, tables_dir: str, params=LINE_CHART) ->
     z = seasonal_zscores(spark, tables_dir, params)
     panel = pn.to_panel(z, "start_date", "country", "devs")
     return pn.from_panel(panel, "start_date", "country", "devs").select("country", "start_date", "devs")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The band and covering joins are written as the plain inequality joins they replace.
+
+
+def _reports_sql() -> str:
+    from epiweave.plans.surveillance import TYPED_FLU_REPORTS_SQL
+
+    return f"(SELECT * FROM ({TYPED_FLU_REPORTS_SQL}) WHERE start IS NOT NULL)"
+
+
+def _grid_sql(origin: str, first: int, last: int) -> str:
+    return f"(SELECT CAST(DATE '{origin}' + INTERVAL (7 * w) DAY AS DATE) AS g FROM range({first}, {last + 1}) t(w))"
+
+
+def _baseline_sql(origin, first, last, years, reports="r") -> str:
+    return f"""(SELECT {reports}.*, a.g FROM {reports}
+      JOIN (SELECT g, CAST(g - INTERVAL (y) YEAR AS DATE) AS a FROM {_grid_sql(origin, first, last)}, range(1, {years + 1}) t(y)) a
+      ON {reports}.start > a.a - INTERVAL 15 DAY AND {reports}.start < a.a + INTERVAL 15 DAY)"""
+
+
+def _covering_sql(origin, first, last, reports="r") -> str:
+    return f"""(SELECT {reports}.*, grid.g FROM {reports} JOIN {_grid_sql(origin, first, last)} grid
+      ON {reports}.start < grid.g AND grid.g < {reports}.start + INTERVAL 7 DAY)"""
+
+
+def _zscores_sql(origin, first, last, years) -> str:
+    return f"""
+WITH r AS {_reports_sql()},
+base AS (SELECT country, g, count(*) AS n, avg(positive) AS mean, stddev_samp(positive) AS sd
+         FROM {_baseline_sql(origin, first, last, years)} GROUP BY country, g),
+cov AS {_covering_sql(origin, first, last)}
+SELECT cov.country, cov.g AS start_date, avg(CASE WHEN base.sd <> 0 THEN (cov.positive - base.mean) / base.sd END) AS devs
+FROM cov JOIN base ON base.country = cov.country AND base.g = cov.g GROUP BY cov.country, cov.g
+"""
+
+
+SEASONAL_ZSCORES_SQL = _zscores_sql(*LINE_CHART)
+
+SEASONAL_BASELINE_SQL = f"""
+WITH r AS {_reports_sql()}
+SELECT country, g AS grid_date, count(*) AS n, avg(positive) AS mean, stddev_samp(positive) AS sd
+FROM {_baseline_sql(*LINE_CHART)} GROUP BY country, g
+"""
+
+COVERING_REPORTS_SQL = f"""
+WITH r AS {_reports_sql()}
+SELECT g AS grid_date, report_id, country, positive FROM {_covering_sql(*LINE_CHART[:3])}
+"""
+
+_TOP_TERRITORY_SQL = "(SELECT territory FROM flu_reports GROUP BY territory ORDER BY count(*) DESC, territory LIMIT 1)"
+
+
+def _one_country_sql(params, select: str, base_aggs: str) -> str:
+    origin, first, last, years = params
+    return f"""
+WITH r AS (SELECT * FROM {_reports_sql()} WHERE country = {_TOP_TERRITORY_SQL}),
+base AS (SELECT country, g, {base_aggs} FROM {_baseline_sql(origin, first, last, years)} GROUP BY country, g),
+cov AS {_covering_sql(origin, first, last)}
+SELECT {select} FROM cov JOIN base ON base.country = cov.country AND base.g = cov.g
+"""
+
+
+ZSCORE_DETAIL_SQL = _one_country_sql(
+    DETAIL, "cov.g AS grid_date, cov.report_id, cov.positive AS observed, base.mean, base.sd, "
+            "CASE WHEN base.sd <> 0 THEN (cov.positive - base.mean) / base.sd END AS z",
+    "avg(positive) AS mean, stddev_samp(positive) AS sd")
+
+COUNT_DELTA_SQL = _one_country_sql(
+    DELTA, "cov.g AS grid_date, cov.report_id, cov.positive AS observed, base.mean, cov.positive - base.mean AS delta",
+    "avg(positive) AS mean")
+
+POSITIVITY_DELTA_REPORT_SQL = _one_country_sql(
+    DELTA, "cov.g AS grid_date, cov.report_id, "
+           "CASE WHEN cov.processed <> 0 THEN cov.positive / cov.processed END AS current, base.baseline, "
+           "CASE WHEN cov.processed <> 0 THEN cov.positive / cov.processed END - base.baseline AS delta",
+    "avg(CASE WHEN processed <> 0 THEN positive / processed END) AS baseline")
+
+COMPLETE_SERIES_SQL = f"""
+WITH z AS ({SEASONAL_ZSCORES_SQL.replace('WITH r AS', 'WITH r AS', 1)})
+SELECT * FROM z WHERE country IN (
+  SELECT country FROM z WHERE devs IS NOT NULL GROUP BY country
+  HAVING count(DISTINCT start_date) = (SELECT count(DISTINCT start_date) FROM z))
+"""
+
+CENTERED_MEAN_SQL = f"""
+SELECT country, start_date,
+  CASE WHEN count(devs) OVER w = 4 THEN avg(devs) OVER w END AS smoothed
+FROM ({COMPLETE_SERIES_SQL})
+WINDOW w AS (PARTITION BY country ORDER BY start_date ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
+"""
+
+MOSTLY_COMPLETE_SERIES_SQL = f"""
+WITH z AS ({SEASONAL_ZSCORES_SQL}),
+d AS (SELECT DISTINCT start_date FROM z),
+k AS (SELECT c.country FROM (SELECT DISTINCT country FROM z) c
+      LEFT JOIN (SELECT country, count(DISTINCT start_date) AS have FROM z WHERE devs IS NOT NULL GROUP BY country) h
+      ON h.country = c.country
+      WHERE (SELECT count(*) FROM d) - coalesce(h.have, 0) < 50)
+SELECT k.country, d.start_date, z.devs FROM k CROSS JOIN d
+LEFT JOIN z ON z.country = k.country AND z.start_date = d.start_date AND z.devs IS NOT NULL
+"""
+
+TOP_SEASONAL_ANOMALIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY devs DESC, country, start_date) AS INTEGER) AS rank, country, start_date, devs
+FROM ({SEASONAL_ZSCORES_SQL}) WHERE devs IS NOT NULL ORDER BY devs DESC, country, start_date LIMIT 20
+"""
+
+SEASONAL_DEVIATION_REPORT_SQL = f"""
+SELECT country, start_date,
+  CASE WHEN count(devs) OVER w = 4 THEN avg(devs) OVER w END AS devs
+FROM ({COMPLETE_SERIES_SQL}) WHERE country <> 'Unassigned territory'
+WINDOW w AS (PARTITION BY country ORDER BY start_date ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
+"""
+
+COUNTRY_FACET_DEVIATIONS_SQL = f"""
+WITH z AS ({_zscores_sql(*FACET_CHART)}),
+c AS (SELECT * FROM z WHERE country IN (
+  SELECT country FROM z WHERE devs IS NOT NULL GROUP BY country
+  HAVING count(DISTINCT start_date) = (SELECT count(DISTINCT start_date) FROM z)))
+SELECT country, start_date, CASE WHEN count(devs) OVER w = 4 THEN avg(devs) OVER w END AS devs
+FROM c WINDOW w AS (PARTITION BY country ORDER BY start_date ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
+"""

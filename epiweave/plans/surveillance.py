@@ -217,3 +217,106 @@ def approx_positivity_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     q = F.percentile_approx("p", [0.5, 0.9], accuracy)
     return pos.groupBy("country").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "country", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain statements of what the jobs above return, over views named after the tables.
+
+_COUNT_SQL = "CASE WHEN {c} IS NULL OR {c} = '' THEN 0 WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+_DATE_SQL = "CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END"
+RETAINED_LINES_SQL = "(SELECT DISTINCT * FROM flu_reports WHERE coalesce(collected, '') NOT IN ('', '0'))"
+
+TYPED_FLU_REPORTS_SQL = f"""
+SELECT feed_row AS report_id, territory AS country, transmission_zone AS zone, {_DATE_SQL} AS start,
+       7 AS duration, {_COUNT_SQL.format(c='collected')} AS collected,
+       {_COUNT_SQL.format(c='processed')} AS processed, {_COUNT_SQL.format(c='total_positive')} AS positive,
+       {_COUNT_SQL.format(c='total_negative')} AS negative
+FROM {RETAINED_LINES_SQL}
+"""
+
+FLU_ROW_ORDINAL_SQL = """
+SELECT feed_row, dense_rank() OVER (ORDER BY feed_row) - 1 AS ordinal, retained
+FROM (SELECT feed_row, bool_or(coalesce(collected, '') NOT IN ('', '0')) AS retained
+      FROM flu_reports GROUP BY feed_row)
+"""
+
+LATE_REPORT_AUDIT_SQL = f"""
+SELECT feed_row, country, start, received_at, CAST(CAST(received_at AS DATE) - (start + 7) AS INTEGER) AS delay_days
+FROM (SELECT DISTINCT feed_row, territory AS country, {_DATE_SQL} AS start, received_at FROM flu_reports)
+WHERE start IS NOT NULL AND received_at > CAST(start + 7 + 28 AS TIMESTAMP)
+"""
+
+_BLANK_OR_INT = "({c} IS NULL OR {c} = '' OR regexp_full_match({c}, '[0-9]+'))"
+FLU_FEED_VALIDATION_SQL = f"""
+SELECT feed_row, reason IS NULL AS accepted, reason FROM (
+  SELECT feed_row, CASE
+    WHEN ({_DATE_SQL}) IS NULL THEN 'no_start'
+    WHEN NOT ({' AND '.join(_BLANK_OR_INT.format(c=c) for c in ['collected', 'processed', 'total_positive', 'total_negative', *FLU_DETECTION_COLUMNS])}) THEN 'bad_count'
+    WHEN transmission_zone IS NULL OR transmission_zone = '' THEN 'no_zone' END AS reason
+  FROM (SELECT DISTINCT * FROM flu_reports))
+"""
+
+TRANSMISSION_ZONE_NODES_SQL = f"""
+SELECT DISTINCT 'TransmissionZone:' || transmission_zone AS id, transmission_zone AS name
+FROM {RETAINED_LINES_SQL} WHERE transmission_zone IS NOT NULL
+"""
+
+COUNTRY_ZONE_EDGES_SQL = f"""
+SELECT territory AS country, first(transmission_zone ORDER BY feed_row) AS zone
+FROM {RETAINED_LINES_SQL} GROUP BY territory
+"""
+
+FLU_REPORT_NODES_SQL = f"""
+WITH o AS ({FLU_ROW_ORDINAL_SQL}), t AS ({TYPED_FLU_REPORTS_SQL})
+SELECT o.ordinal AS row_ordinal, t.country, t.start, t.duration, t.collected, t.processed, t.positive, t.negative
+FROM t JOIN o ON o.feed_row = t.report_id
+"""
+
+SEARCH_TERMS_SQL = """
+SELECT DISTINCT term FROM (
+  SELECT search_term AS term FROM agent_columns
+  UNION ALL
+  SELECT CASE WHEN l2 <> '' THEN l1 || ' ' || l2 ELSE l1 END FROM (
+    SELECT DISTINCT CASE WHEN disease_level1 IS NULL OR disease_level1 = 'NA' THEN '' ELSE disease_level1 END AS l1,
+                    CASE WHEN disease_level2 IS NULL OR disease_level2 = 'NA' THEN '' ELSE disease_level2 END AS l2
+    FROM outbreak_news)) WHERE term IS NOT NULL
+"""
+
+RESOLVE_TAXON_IDS_SQL = f"""
+WITH terms AS ({SEARCH_TERMS_SQL}),
+hits AS (SELECT t.term, n.tax_id, n.priority FROM terms t JOIN taxon_names n ON lower(t.term) = lower(n.name))
+SELECT t.term, (SELECT h.tax_id FROM hits h WHERE h.term = t.term
+                ORDER BY h.priority, CAST(h.tax_id AS DECIMAL(38,0)) LIMIT 1) AS tax_id
+FROM terms t
+"""
+
+UNRESOLVED_TERMS_SQL = f"SELECT term FROM ({RESOLVE_TAXON_IDS_SQL}) WHERE tax_id IS NULL"
+
+AGENT_TAXON_MAP_SQL = f"""
+WITH m AS (SELECT feed_column, arg_max(search_term, line_no) AS search_term FROM agent_columns
+           WHERE feed_column IN ({', '.join(repr(c) for c in FLU_DETECTION_COLUMNS)}) GROUP BY feed_column),
+r AS ({RESOLVE_TAXON_IDS_SQL})
+SELECT m.feed_column, m.search_term, r.tax_id FROM m JOIN r ON r.term = m.search_term WHERE r.tax_id IS NOT NULL
+"""
+
+DETECTION_EDGES_SQL = f"""
+WITH o AS ({FLU_ROW_ORDINAL_SQL}), a AS ({AGENT_TAXON_MAP_SQL}),
+src AS (SELECT feed_row, {', '.join(FLU_DETECTION_COLUMNS)} FROM {RETAINED_LINES_SQL}),
+l AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR feed_column IN ({', '.join(FLU_DETECTION_COLUMNS)})))
+SELECT o.ordinal AS row_ordinal, l.feed_column, a.tax_id,
+       CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS count
+FROM l JOIN a ON a.feed_column = l.feed_column JOIN o ON o.feed_row = l.feed_row
+WHERE value IS NOT NULL AND value NOT IN ('', '0')
+"""
+
+SUBTYPE_SEASON_DETECTIONS_SQL = f"""
+WITH l AS (SELECT *, year({_DATE_SQL}) AS season FROM {RETAINED_LINES_SQL} WHERE ({_DATE_SQL}) IS NOT NULL),
+tot AS (SELECT season, sum({_COUNT_SQL.format(c='total_positive')}) AS pos FROM l GROUP BY season),
+src AS (SELECT feed_row, season, {', '.join(FLU_DETECTION_COLUMNS)} FROM l),
+u AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR feed_column IN ({', '.join(FLU_DETECTION_COLUMNS)})))
+SELECT u.feed_column, CAST(u.season AS INTEGER) AS season,
+       CAST(sum(CASE WHEN value = '' THEN 0 WHEN regexp_full_match(value, '[0-9]+') THEN CAST(value AS BIGINT) END) AS BIGINT) AS detections,
+       count(*) FILTER (WHERE value NOT IN ('', '0')) AS reports,
+       CASE WHEN max(tot.pos) <> 0 THEN sum(CASE WHEN value = '' THEN 0 WHEN regexp_full_match(value, '[0-9]+') THEN CAST(value AS BIGINT) END) / max(tot.pos) END AS share
+FROM u JOIN tot ON tot.season = u.season GROUP BY u.feed_column, u.season
+"""
