@@ -301,19 +301,10 @@ def connected_outbreaks(spark: SparkSession, tables_dir: str, disease: str = INF
     they continue; the final OUTBREAK edge must not already be on the walk.
     """
     g = _graph(spark, tables_dir)
-    ob = (g.edges.filter(F.col("type") == "OUTBREAK")
-          .select(F.col("src").alias("node"), F.col("dst").alias("country"), F.col("edges").alias("m"),
-                  F.concat_ws("\u0001", F.lit("OUTBREAK"), "src", "dst").alias("gid")))
-    # Reports with at least one OUTBREAK edge are the only useful walk ends.
-    dons = g.nodes("DON").select("id").join(ob.select(F.col("node").alias("id")), "id", "left_semi")
-    walks = tv.count_trails(g, g.find("Disease", name=disease), "both", max_hops,
-                            targets=dons, tail_type="OUTBREAK")
-    ends = walks.join(ob, "node")
-    used = F.size(F.filter("gid_set", lambda x: x == F.col("gid")))
-    scored = ends.withColumn("paths", F.col("paths") * (F.col("m") - used)).filter(F.col("paths") > 0)
-    return scored.groupBy("node", "country").agg(F.sum("paths").alias("paths"), F.min("hops").cast("int").alias("min_hops")).select(
-        F.expr("substring(node, 5)").alias("don_id"), F.expr("substring(country, 9)").alias("iso3"),
-        "paths", "min_hops")
+    scored = tv.closing_edge_counts(g, g.find("Disease", name=disease), max_hops, "OUTBREAK",
+                                    target_label="DON")
+    return scored.select(F.expr("substring(node, 5)").alias("don_id"),
+                         F.expr("substring(other, 9)").alias("iso3"), "paths", "min_hops")
 
 
 def reachable_outbreak_reports(spark: SparkSession, tables_dir: str, disease: str = INFLUENZA,
