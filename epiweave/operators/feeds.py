@@ -57,9 +57,22 @@ def type_reports(lines: DataFrame, id_col: str = "feed_row", id_name: str = "rep
     )
 
 
-def typed_flu_reports(feed: DataFrame) -> DataFrame:
-    """Retained, de-duplicated and typed weekly laboratory reports keyed by ``report_id``."""
-    return type_reports(retained_lines(feed))
+def typed_flu_reports(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Retained, de-duplicated and typed weekly laboratory reports keyed by ``report_id``.
+
+    Lines sharing a ``feed_row`` are full copies, so they type to equal rows and a plain
+    ``distinct`` of the typed columns removes them.  Typing first lets the scan read only
+    the columns used, and the de-duplication is a hash aggregate on those few columns
+    (``dropDuplicates`` keeps string columns in ``first`` buffers and plans a sort
+    aggregate of the whole feed).  ``columns`` (which must include ``report_id``) narrows
+    the typed columns before the de-duplication, so the scan reads only what a job uses.
+    """
+    typed = type_reports(feed.filter(is_retained()))
+    if columns is not None:
+        if "report_id" not in columns:
+            raise ValueError("columns must include report_id")
+        typed = typed.select(*columns)
+    return typed.distinct()
 
 
 def with_row_ordinal(df: DataFrame, key: str | list[str], ordinal: str = "ordinal") -> DataFrame:

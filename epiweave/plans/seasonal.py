@@ -19,6 +19,9 @@ DELTA = ("2020-01-01", 0, 52, 10)
 
 DEFAULT_EXCLUDED = ["Unassigned territory"]
 
+# Typed report columns that the seasonal jobs use.
+SCORED_COLUMNS = ["report_id", "country", "start", "positive", "processed"]
+
 
 def scored_reports(inp: Inputs, origin: str, first: int, last: int, years: int) -> DataFrame:
     """Typed reports with a start date that can matter for this grid.
@@ -29,7 +32,7 @@ def scored_reports(inp: Inputs, origin: str, first: int, last: int, years: int)
     """
     lo, hi = ss.report_date_range(origin, first, last, years)
     feed = inp.flu.filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi))
-    return fd.typed_flu_reports(feed).filter(F.col("start").isNotNull())
+    return fd.typed_flu_reports(feed, SCORED_COLUMNS).filter(F.col("start").isNotNull())
 
 
 def seasonal_baseline(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
