@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import parse_count, parse_iso_date, vertex_id
-from epiweave.operators.feeds import REPORT_DURATION_DAYS, retained_lines
+from epiweave.operators.feeds import REPORT_DURATION_DAYS, is_retained
 from epiweave.sources.tables import FLU_DETECTION_COLUMNS
 
 
 def transmission_zone_nodes(feed: DataFrame) -> DataFrame:
+    """One vertex per distinct zone of the retained lines.
+
+    Copies of a line carry the same zone, so no copy removal is needed before ``distinct``.
+    """
     return (
-        retained_lines(feed).select(F.col("transmission_zone").alias("name"))
+        feed.filter(is_retained()).select(F.col("transmission_zone").alias("name"))
         .filter(F.col("name").isNotNull()).distinct()
         .select(vertex_id("TransmissionZone", "name").alias("id"), "name")
     )
 
 
 def country_zone_edges(feed: DataFrame) -> DataFrame:
-    """One country per territory, IN the zone of its first retained line (may be null)."""
-    return retained_lines(feed).groupBy(F.col("territory").alias("country")).agg(
+    """One country per territory, IN the zone of its first retained line (may be null).
+
+    Copies of a line share its ``feed_row`` and zone, so they cannot change ``min_by``.
+    """
+    return feed.filter(is_retained()).groupBy(F.col("territory").alias("country")).agg(
         F.min_by("transmission_zone", "feed_row").alias("zone"))
 
 
