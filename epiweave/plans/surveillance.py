@@ -212,7 +212,7 @@ def approx_reports_per_territory_year(spark: SparkSession, tables_dir: str, lg_k
 
 def approx_positivity_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of weekly positivity per territory."""
-    reports = fd.typed_flu_reports(Inputs(spark, tables_dir).flu)
+    reports = fd.typed_flu_reports(Inputs(spark, tables_dir).flu, ["report_id", "country", "positive", "processed"])
     pos = reports.filter(F.col("processed") > 0).withColumn("p", positivity())
     q = F.percentile_approx("p", [0.5, 0.9], accuracy)
     return pos.groupBy("country").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
