@@ -142,23 +142,35 @@ def _unsigned_int_or_blank(c: Column) -> Column:
     return is_blank(c) | c.rlike(r"^[0-9]+$")
 
 
-def flu_feed_validation(feed: DataFrame) -> DataFrame:
-    """Accept or quarantine each distinct feed line, with the first failing reason."""
-    lines = distinct_lines(feed)
+def validation_reason() -> Column:
+    """The first failing check of a feed line, or null when the line is accepted."""
     counts_ok = F.lit(True)
     for c in ["collected", "processed", "total_positive", "total_negative", *FLU_DETECTION_COLUMNS]:
         counts_ok = counts_ok & _unsigned_int_or_blank(F.col(c))
-    reason = (
+    return (
         F.when(parse_iso_date("start_date").isNull(), F.lit("no_start"))
         .when(~counts_ok, F.lit("bad_count"))
         .when(is_blank("transmission_zone"), F.lit("no_zone"))
     )
-    return lines.select("feed_row", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def flu_feed_validation(feed: DataFrame) -> DataFrame:
+    """Accept or quarantine each distinct feed line, with the first failing reason.
+
+    Copies of a line get the same verdict, so the verdict is computed per raw line and the
+    three narrow result columns are de-duplicated with one hash aggregate.
+    """
+    reason = validation_reason()
+    return feed.select("feed_row", reason.isNull().alias("accepted"), reason.alias("reason")).distinct()
 
 
 def validated_lines(feed: DataFrame) -> DataFrame:
-    """The distinct feed lines with their validation columns appended."""
-    return distinct_lines(feed).join(flu_feed_validation(feed), "feed_row")
+    """The distinct feed lines with ``accepted`` and ``reason`` appended.
+
+    Lines sharing a ``feed_row`` are full copies, so ``distinct`` removes them.
+    """
+    reason = validation_reason()
+    return feed.distinct().select("*", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 # ---------------------------------------------------------------------- bulletin feed
