@@ -115,13 +115,35 @@ def weekly_positivity(spark: SparkSession, source: DataFrame, log: str, checkpoi
 _COPY_KEY = [c for c in OUTBREAK_FEED_SCHEMA.fieldNames() if c != "source_row"]
 
 
+_DEDUP_OUTPUT = ["don_id", "country", "iso", "disease_level1", "disease_level2", "report_date"]
+
+
+def copy_digest() -> F.Column:
+    """SHA-256 of a bulletin line without its ``source_row``: equal exactly for copies.
+
+    The JSON rendering names every non-null field, so two lines differing only in which
+    field is null cannot render alike; timestamps are rendered as text first, which keeps
+    their microseconds.
+    """
+    types = dict((f.name, f.dataType) for f in OUTBREAK_FEED_SCHEMA.fields)
+    cols = [F.col(c).cast("string").alias(c) if isinstance(types[c], T.TimestampNTZType) else F.col(c)
+            for c in _COPY_KEY]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def dedup_bulletins(spark: SparkSession, source: DataFrame, log: str, checkpoint: str) -> DataFrame:
-    """Collapse repeated bulletin lines (equal in all but ``source_row``) to the first copy."""
+    """Collapse repeated bulletin lines (equal in all but ``source_row``) to the first copy.
+
+    The state holds one row per distinct line: its digest, the smallest ``source_row``
+    and the few output columns of that copy, never the free-text notes.
+    """
     _use_rocksdb(spark)
-    agg = source.groupBy(*_COPY_KEY).agg(F.min("source_row").alias("source_row"))
+    agg = source.withColumn("copy", copy_digest()).groupBy("copy").agg(
+        F.min("source_row").alias("source_row"),
+        F.min_by(F.struct(*_DEDUP_OUTPUT), "source_row").alias("first"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log)), checkpoint)
-    cur = latest_versions(spark, log, _COPY_KEY)
-    return cur.select("source_row", "don_id", "country", "iso", "disease_level1", "disease_level2", "report_date")
+    cur = latest_versions(spark, log, ["copy"])
+    return cur.select("source_row", *[F.col(f"first.{c}").alias(c) for c in _DEDUP_OUTPUT])
 
 
 def _bucket(col: str) -> F.Column:
@@ -211,3 +233,14 @@ def outbreak_graph_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _paths(spark, "outbreak_graph_upsert", tables_dir)
     src = file_stream(spark, tables_dir, OUTBREAK_FEED_SCHEMA, "outbreak_news.parquet")
     return upsert_outbreak_graph(spark, src, read_table(spark, tables_dir, "country_lookup"), sink, ckpt)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The final result of the bulletin de-duplication once every line has arrived.
+
+OUTBREAK_NEWS_STREAM_DEDUP_SQL = """
+SELECT min(source_row) AS source_row, don_id, country, iso, disease_level1, disease_level2, report_date
+FROM outbreak_news
+GROUP BY don_id, link, headline, report_date, country, iso, disease_level1, disease_level2, notes,
+         cases_total, deaths, cases_confirmed, outbreak_epicenter, received_at
+"""
