@@ -157,7 +157,7 @@ def validation_reason() -> Column:
 def flu_feed_validation(feed: DataFrame) -> DataFrame:
     """Accept or quarantine each distinct feed line, with the first failing reason.
 
-    Copies of a line get the same verdict, so the verdict is computed per raw line and the
+    Copies of a line get the same outcome, so the outcome is computed per raw line and the
     three narrow result columns are de-duplicated with one hash aggregate.
     """
     reason = validation_reason()
