@@ -91,11 +91,13 @@ def _e(df: DataFrame, src, dst, etype: str, count=None) -> DataFrame:
                      (count if count is not None else F.lit(1)).cast("bigint").alias("edges"))
 
 
-def outbreak_graph(inp: Inputs, tree: DataFrame | None = None) -> PropertyGraph:
+def outbreak_graph(inp: Inputs, tree: DataFrame | None = None, checkpoint: bool = True) -> PropertyGraph:
     """The complete outbreak graph: vertices (id, label, name), edges with multiplicity.
 
     Vertex ids are '<Label>:<key>', so a vertex produced by two builders (a bulletin
-    serotype that is also in the taxonomy tree) is one vertex.
+    serotype that is also in the taxonomy tree) is one vertex.  With ``checkpoint`` the two
+    tables are materialised once for the traversals that read them hop after hop; a job
+    that only stores the graph passes False and writes each table once.
     """
     tree = taxonomy_tree(inp) if tree is None else tree
     catalog, news, lookup = inp.catalog, inp.news, inp.lookup
@@ -131,7 +133,9 @@ def outbreak_graph(inp: Inputs, tree: DataFrame | None = None) -> PropertyGraph:
         .unionByName(_e(sero_mentions, vertex_id("DON", "don_id"), vertex_id("Serotype", "serotype"), "MENTIONS"))
         .groupBy("src", "dst", "type").agg(F.sum("edges").alias("edges"))
     )
-    return PropertyGraph(cut_lineage(vertices), cut_lineage(edges))
+    if checkpoint:
+        return PropertyGraph(cut_lineage(vertices), cut_lineage(edges))
+    return PropertyGraph(vertices, edges)
 
 
 def graph_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:

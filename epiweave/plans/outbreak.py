@@ -214,7 +214,7 @@ def build_outbreak_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Vertices are written partitioned by label and edges by type; a rerun overwrites.
     """
-    g = outbreak_graph(Inputs(spark, tables_dir))
+    g = outbreak_graph(Inputs(spark, tables_dir), checkpoint=False)
     path = output_dir(spark, "outbreak_graph", tables_dir)
     write_graph(g.vertices, g.edges, path)
     v, e = read_graph(spark, path)
