@@ -23,14 +23,21 @@ def _update_ts(c: str = "update_date"):
 
 
 def latest_taxon_records(taxa: DataFrame) -> DataFrame:
-    """One record per ``tax_id``: the latest ``update_date``, then the smallest name."""
-    from pyspark.sql import Window
+    """One record per ``tax_id``: the latest ``update_date``, then the smallest name.
 
-    # A window per tax_id (few versions each) orders by newest time, then smallest name.
-
-    w = Window.partitionBy("tax_id").orderBy(_update_ts().desc_nulls_last(), F.col("scientific_name").asc())
+    An aggregate (``min_by`` on (newest time first, smallest name)) rather than a ranking
+    window: it combines partially before the shuffle, so a taxon fetched very many times
+    reaches its final task as one row per input partition, not as all its versions.
+    Records with an unreadable ``update_date`` lose to every dated one.
+    """
+    ts = _update_ts()
+    newest_first = F.coalesce(-F.unix_micros(ts), F.lit(2**63 - 1))
+    order = F.struct(newest_first.alias("t"), F.col("scientific_name").alias("n"))
+    others = [c for c in taxa.columns if c != "tax_id"]
     return (
-        taxa.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+        taxa.groupBy("tax_id").agg(F.min_by(F.struct(*others), order).alias("_r"))
+        .select("tax_id", *[F.col(f"_r.{c}").alias(c) for c in others])
+        .select(*taxa.columns)
         .withColumn("lineage_ids", F.transform("lineage_ex", lambda e: e["tax_id"]))
     )
 

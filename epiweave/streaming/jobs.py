@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,10 +94,15 @@ def _batch_log_writer(path: str):
 
 
 def latest_versions(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """Compact an update log: the row of the latest batch per key."""
+    """Compact an update log: the row of the latest batch per key.
+
+    ``max_by`` combines partially before the shuffle, so a key updated in every batch
+    reaches its final task as one row per input partition.
+    """
     df = spark.read.parquet(log)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+    others = [c for c in df.columns if c not in keys and c != "batch_id"]
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
+            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
 def weekly_positivity(spark: SparkSession, source: DataFrame, log: str, checkpoint: str) -> DataFrame:
