@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiweave.functions.columns import (
     is_blank,
@@ -18,7 +19,7 @@ from epiweave.functions.columns import (
     parse_iso_date,
     parse_thousands,
 )
-from epiweave.sources.tables import FLU_DETECTION_COLUMNS
+from epiweave.sources.tables import FLU_DETECTION_COLUMNS, OUTBREAK_FEED_SCHEMA
 
 REPORT_DURATION_DAYS = 7
 
@@ -224,6 +225,24 @@ def disease_search_terms(news: DataFrame) -> DataFrame:
     return pairs.select("level1", "level2", term.alias("term"))
 
 
+BULLETIN_COPY_COLUMNS = [c for c in OUTBREAK_FEED_SCHEMA.fieldNames() if c != "source_row"]
+
+
+def bulletin_copy_key() -> Column:
+    """SHA-256 of a bulletin line without its ``source_row``: equal exactly for copies.
+
+    Jobs that count repeated lines once group on this digest instead of on every column,
+    so the free-text notes are read and hashed where they are scanned but never shuffled.
+    The JSON rendering names every non-null field, so two lines differing only in which
+    field is null cannot render alike; timestamps are rendered as text first, which keeps
+    their microseconds.
+    """
+    types = {f.name: f.dataType for f in OUTBREAK_FEED_SCHEMA.fields}
+    cols = [F.col(c).cast("string").alias(c) if isinstance(types[c], T.TimestampNTZType) else F.col(c)
+            for c in BULLETIN_COPY_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def first_line_per_report(news: DataFrame) -> DataFrame:
     """Per report: link, headline and raw report date of its first line, and its line count."""
     first = F.min_by(F.struct("link", "headline", "report_date"), F.col("source_row"))

@@ -84,17 +84,22 @@ def latest_outbreak_reports(spark: SparkSession, tables_dir: str, n: int = 10) -
 
 
 def outbreak_country_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country code and year: reports, lines, cases and deaths of matched lines."""
+    """Per country code and year: reports, lines, cases and deaths of matched lines.
+
+    Repeated lines count once.  Each line is reduced to its copy digest and the few typed
+    fields used, and those narrow rows are de-duplicated; copies reduce to equal rows.
+    """
     inp = Inputs(spark, tables_dir)
-    news = inp.news
-    copy_cols = [c for c in news.columns if c not in ("source_row",)]
-    lines = og.outbreak_edges(news.dropDuplicates(copy_cols), inp.lookup).join(
-        news.select("source_row", "report_date"), "source_row")
-    typed = lines.select(
-        "iso3", "don_id", F.year(parse_bulletin_date("report_date")).alias("year"),
-        fd.parse_thousands("cases_total").alias("cases"), fd.parse_thousands("deaths").alias("deaths"),
-    ).filter(F.col("year").isNotNull())
-    return typed.groupBy("iso3", "year").agg(
+    codes = og.clean_countries(inp.lookup).select(F.col("iso3").alias("code")).distinct()
+    lines = (
+        og.outbreak_country_code(inp.news).join(F.broadcast(codes), "code", "left_semi")
+        .select(fd.bulletin_copy_key().alias("copy"), F.col("code").alias("iso3"), "don_id",
+                F.year(parse_bulletin_date("report_date")).alias("year"),
+                fd.parse_thousands("cases_total").alias("cases"), fd.parse_thousands("deaths").alias("deaths"))
+        .filter(F.col("year").isNotNull())
+        .distinct()
+    )
+    return lines.groupBy("iso3", "year").agg(
         F.count_distinct("don_id").alias("reports"), F.count(F.lit(1)).alias("lines"),
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
 

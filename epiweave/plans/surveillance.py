@@ -176,8 +176,10 @@ def subtype_season_detections(spark: SparkSession, tables_dir: str) -> DataFrame
     One aggregation per season computes all column sums at once; only the aggregated rows
     (seasons x columns) are reshaped to long form.
     """
-    lines = fd.retained_lines(Inputs(spark, tables_dir).flu)
-    cols = [c for c in FLU_DETECTION_COLUMNS if c in lines.columns]
+    feed = Inputs(spark, tables_dir).flu
+    cols = [c for c in FLU_DETECTION_COLUMNS if c in feed.columns]
+    # Copies share feed_row and every value, so a distinct of the used columns removes them.
+    lines = feed.filter(fd.is_retained()).select("feed_row", "start_date", "total_positive", *cols).distinct()
     season = F.year(parse_iso_date("start_date"))
     aggs = [F.sum(parse_count("total_positive")).alias("_pos")]
     for c in cols:

@@ -117,25 +117,9 @@ def weekly_positivity(spark: SparkSession, source: DataFrame, log: str, checkpoi
 
 # ----------------------------------------------------------------- bulletin feed
 
-_COPY_KEY = [c for c in OUTBREAK_FEED_SCHEMA.fieldNames() if c != "source_row"]
-
-
 _DEDUP_OUTPUT = ["don_id", "country", "iso", "disease_level1", "disease_level2", "report_date"]
 
 
-def copy_digest() -> F.Column:
-    """SHA-256 of a bulletin line without its ``source_row``: equal exactly for copies.
-
-    The JSON rendering names every non-null field, so two lines differing only in which
-    field is null cannot render alike; timestamps are rendered as text first, which keeps
-    their microseconds.
-    """
-    types = dict((f.name, f.dataType) for f in OUTBREAK_FEED_SCHEMA.fields)
-    cols = [F.col(c).cast("string").alias(c) if isinstance(types[c], T.TimestampNTZType) else F.col(c)
-            for c in _COPY_KEY]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
 def dedup_bulletins(spark: SparkSession, source: DataFrame, log: str, checkpoint: str) -> DataFrame:
     """Collapse repeated bulletin lines (equal in all but ``source_row``) to the first copy.
 
@@ -143,7 +127,7 @@ def dedup_bulletins(spark: SparkSession, source: DataFrame, log: str, checkpoint
     and the few output columns of that copy, never the free-text notes.
     """
     _use_rocksdb(spark)
-    agg = source.withColumn("copy", copy_digest()).groupBy("copy").agg(
+    agg = source.withColumn("copy", fd.bulletin_copy_key()).groupBy("copy").agg(
         F.min("source_row").alias("source_row"),
         F.min_by(F.struct(*_DEDUP_OUTPUT), "source_row").alias("first"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log)), checkpoint)
