@@ -125,8 +125,12 @@ def retained_with_ordinal(feed: DataFrame) -> DataFrame:
 
 
 def late_report_audit(feed: DataFrame, lag_days: int = 28) -> DataFrame:
-    """Feed lines received more than ``lag_days`` after the end of their reporting week."""
-    lines = distinct_lines(feed)
+    """Feed lines received more than ``lag_days`` after the end of their reporting week.
+
+    Copies of a line give equal result rows, so the few reported columns are projected
+    first and de-duplicated with ``distinct``.
+    """
+    lines = feed
     start = parse_iso_date("start_date")
     week_end = F.date_add(start, REPORT_DURATION_DAYS)
     return (
@@ -136,6 +140,7 @@ def late_report_audit(feed: DataFrame, lag_days: int = 28) -> DataFrame:
         .filter(F.col("received_at") > F.date_add("_end", lag_days).cast("timestamp_ntz"))
         .select("feed_row", "country", "start", "received_at",
                 F.datediff(F.to_date("received_at"), F.col("_end")).alias("delay_days"))
+        .distinct()
     )
 
 
