@@ -96,7 +96,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded responses or pages, one row per file: (path, body)."""
     from pyspark.sql import functions as F
 
+    # ``wholetext`` must be an argument of ``text``: its default there overrides an option.
     return (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.input_file_name().alias("path"), F.col("value").alias("body"))
     )
