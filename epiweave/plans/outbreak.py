@@ -391,6 +391,22 @@ SELECT dons_diseases AS source_name, arg_max(diseases, line_no) AS canonical
 FROM disease_crosswalk WHERE line_no <> 1 GROUP BY dons_diseases
 """
 
+RECONCILE_VOCABULARIES_SQL = f"""
+WITH l AS (SELECT DISTINCT name AS left_name FROM disease_catalog WHERE name IS NOT NULL),
+r AS (SELECT DISTINCT disease_level1 AS right_name FROM outbreak_news WHERE disease_level1 IS NOT NULL),
+x AS ({NAME_CROSSWALK_SQL}),
+m AS (
+  SELECT l.left_name, r.right_name FROM r JOIN x ON x.source_name = r.right_name JOIN l ON l.left_name = x.canonical
+  UNION
+  SELECT l.left_name, r.right_name FROM r JOIN l
+    ON lower({_STRIP.format(c='l.left_name')}) = lower({_STRIP.format(c='r.right_name')})
+  WHERE r.right_name NOT IN (SELECT source_name FROM x)
+)
+SELECT left_name, right_name, 'matched' AS status FROM m
+UNION ALL SELECT left_name, NULL, 'left_only' FROM l WHERE left_name NOT IN (SELECT left_name FROM m)
+UNION ALL SELECT NULL, right_name, 'right_only' FROM r WHERE right_name NOT IN (SELECT right_name FROM m)
+"""
+
 MENTION_EDGES_SQL = f"""
 SELECT p.don_id, p.level1, x.canonical AS disease
 FROM (SELECT DISTINCT don_id, disease_level1 AS level1 FROM outbreak_news) p

@@ -225,7 +225,22 @@ def outbreak_graph_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-# The final result of the bulletin de-duplication once every line has arrived.
+# Final results once every line has arrived, whatever the batch boundaries.
+
+def _typed_reports_sql() -> str:
+    from epiweave.plans.surveillance import TYPED_FLU_REPORTS_SQL
+
+    return TYPED_FLU_REPORTS_SQL
+
+
+FLU_FEED_STREAM_INGEST_SQL = _typed_reports_sql()
+
+WEEKLY_POSITIVITY_STREAM_SQL = f"""
+SELECT country, start AS week_start, count(*) AS reports, sum(processed) AS processed,
+       sum(positive) AS positive,
+       CASE WHEN sum(processed) <> 0 THEN sum(positive) / sum(processed) END AS positivity
+FROM ({FLU_FEED_STREAM_INGEST_SQL}) WHERE start IS NOT NULL GROUP BY country, start
+"""
 
 OUTBREAK_NEWS_STREAM_DEDUP_SQL = """
 SELECT min(source_row) AS source_row, don_id, country, iso, disease_level1, disease_level2, report_date
