@@ -322,3 +322,29 @@ SELECT u.feed_column, CAST(u.season AS INTEGER) AS season,
        CASE WHEN max(tot.pos) <> 0 THEN sum(CASE WHEN value = '' THEN 0 WHEN regexp_full_match(value, '[0-9]+') THEN CAST(value AS BIGINT) END) / max(tot.pos) END AS share
 FROM u JOIN tot ON tot.season = u.season GROUP BY u.feed_column, u.season
 """
+
+
+def _lineage_vertices_sql(used_ids_sql: str) -> str:
+    """Taxon vertices of the used taxa that have a record, and of all their ancestors."""
+    from epiweave.plans.taxonomy import _LATEST_ROWS_SQL, TAXON_NODES_SQL
+
+    return f"""
+WITH rec AS ({_LATEST_ROWS_SQL}),
+used AS (SELECT tax_id, lineage_ex FROM rec WHERE tax_id IN ({used_ids_sql})),
+ids AS (SELECT tax_id FROM used UNION SELECT u.e.tax_id FROM used, unnest(used.lineage_ex) u(e))
+SELECT tax_id, name, label FROM ({TAXON_NODES_SQL}) WHERE tax_id IN (SELECT tax_id FROM ids)
+"""
+
+
+LOAD_AGENT_TAXA_SQL = _lineage_vertices_sql(f"SELECT tax_id FROM ({AGENT_TAXON_MAP_SQL})")
+
+
+def _enrich_sql() -> str:
+    from epiweave.plans.outbreak import DISEASE_SEARCH_TERMS_SQL
+
+    return _lineage_vertices_sql(
+        f"SELECT r.tax_id FROM ({RESOLVE_TAXON_IDS_SQL}) r "
+        f"WHERE r.term IN (SELECT term FROM ({DISEASE_SEARCH_TERMS_SQL})) AND r.tax_id IS NOT NULL")
+
+
+ENRICH_OUTBREAK_TAXA_SQL = _enrich_sql()
