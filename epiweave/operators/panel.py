@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _date_set(df: DataFrame, time: str) -> DataFrame:
-    """One row holding the number and the sorted array of distinct dates of ``df``."""
-    return df.agg(F.count_distinct(time).alias("_nd"),
-                  F.sort_array(F.collect_set(time)).alias("_dates")).withColumn("_k", F.lit(1))
+def _date_count(df: DataFrame, time: str):
+    """The number of distinct dates of ``df``, as a scalar subquery evaluated once."""
+    return df.select(F.count_distinct(time)).scalar()
 
 
 def _present(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -24,25 +23,23 @@ def _present(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
 
 def complete_series(df: DataFrame, key: str = "country", time: str = "start_date",
                     value: str = "devs") -> DataFrame:
-    """Keep the series with a non-null value on every date present anywhere in ``df``.
-
-    The date count is a one-row aggregate joined on a constant key (a broadcast of one row).
-    """
-    dates = _date_set(df, time).select("_k", "_nd")
-    keep = (_present(df, key, time, value).withColumn("_k", F.lit(1))
-            .join(F.broadcast(dates), "_k").filter(F.col("_have") == F.col("_nd")).select(key))
+    """Keep the series with a non-null value on every date present anywhere in ``df``."""
+    keep = _present(df, key, time, value).filter(F.col("_have") == _date_count(df, time)).select(key)
     return df.join(keep, key, "left_semi")
 
 
 def mostly_complete_series(df: DataFrame, limit: int = 50, key: str = "country",
                            time: str = "start_date", value: str = "devs") -> DataFrame:
-    """Keep series missing fewer than ``limit`` dates, densified to the full date set."""
-    dates = _date_set(df, time)
+    """Keep series missing fewer than ``limit`` dates, densified to the full date set.
+
+    The date set (at most one entry per grid week) is a scalar subquery; each kept series
+    is exploded over it and left-joined with its values.
+    """
+    dates = df.select(F.sort_array(F.collect_set(time))).scalar()
     keys = df.select(key).distinct()
     have = keys.join(_present(df, key, time, value), key, "left").fillna(0, ["_have"])
-    kept = (have.withColumn("_k", F.lit(1)).join(F.broadcast(dates), "_k")
-            .filter(F.col("_nd") - F.col("_have") < limit))
-    grid = kept.select(key, F.explode("_dates").alias(time))
+    kept = have.filter(_date_count(df, time) - F.col("_have") < limit)
+    grid = kept.select(key, F.explode(dates).alias(time))
     values = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(key, time, value)
     return grid.join(values, [key, time], "left").select(key, time, value)
 
