@@ -120,6 +120,34 @@ def country_facet_deviations(spark: SparkSession, tables_dir: str, params=FACET_
                        lambda: deviation_series(seasonal_zscores(spark, tables_dir, params), excluded))
 
 
+def zone_weekly_totals(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
+    """Per transmission zone and week start: summed positives and tests of its reports.
+
+    Each report counts in the zone of its own line; lines without a zone are left out.  The
+    totals keep the report columns (``country`` holds the zone), so the seasonal operators
+    score them like reports.
+    """
+    origin, first, last, years = params
+    lo, hi = ss.report_date_range(origin, first, last, years)
+    feed = Inputs(spark, tables_dir).flu.filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi))
+    reports = fd.typed_flu_reports(feed, ["report_id", "zone", "start", "positive", "processed"])
+    return (reports.filter(F.col("start").isNotNull() & F.col("zone").isNotNull())
+            .groupBy(F.col("zone").alias("country"), "start")
+            .agg(F.sum("positive").alias("positive"), F.sum("processed").alias("processed")))
+
+
+def zone_seasonal_zscores(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
+    """How unusual each transmission zone's weekly positives were against the same season of
+    earlier years: the country z-score applied to zone-week totals.
+
+    Zones pool neighbouring territories, so a regional wave shows even when each territory's
+    own figures are too small or too sparse to stand out.
+    """
+    totals = zone_weekly_totals(spark, tables_dir, params)
+    return ss.seasonal_zscores(totals, *params).select(
+        F.col("country").alias("zone"), "start_date", "devs")
+
+
 def top_seasonal_anomalies(spark: SparkSession, tables_dir: str, params=LINE_CHART, n: int = 20) -> DataFrame:
     """The ``n`` country-weeks with the largest averaged z-score (a top-k report)."""
     z = seasonal_zscores(spark, tables_dir, params).filter(F.col("devs").isNotNull())
@@ -166,9 +194,9 @@ def _covering_sql(origin, first, last, reports="r") -> str:
       ON {reports}.start < grid.g AND grid.g < {reports}.start + INTERVAL 7 DAY)"""
 
 
-def _zscores_sql(origin, first, last, years) -> str:
+def _zscores_sql(origin, first, last, years, reports: str | None = None) -> str:
     return f"""
-WITH r AS {_reports_sql()},
+WITH r AS {reports or _reports_sql()},
 base AS (SELECT country, g, count(*) AS n, avg(positive) AS mean, stddev_samp(positive) AS sd
          FROM {_baseline_sql(origin, first, last, years)} GROUP BY country, g),
 cov AS {_covering_sql(origin, first, last)}
@@ -263,3 +291,12 @@ c AS (SELECT * FROM z WHERE country IN (
 SELECT country, start_date, CASE WHEN count(devs) OVER w = 4 THEN avg(devs) OVER w END AS devs
 FROM c WINDOW w AS (PARTITION BY country ORDER BY start_date ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
 """
+
+
+def _zone_totals_sql() -> str:
+    return f"""(SELECT zone AS country, start, sum(positive) AS positive, sum(processed) AS processed
+      FROM {_reports_sql()} WHERE zone IS NOT NULL GROUP BY zone, start)"""
+
+
+ZONE_SEASONAL_ZSCORES_SQL = (
+    f"SELECT country AS zone, start_date, devs FROM ({_zscores_sql(*LINE_CHART, reports=_zone_totals_sql())})")
