@@ -83,11 +83,14 @@ def covering_rows(reports: DataFrame, grid: DataFrame, n_grid: int) -> DataFrame
 
 
 def seasonal_baseline(reports: DataFrame, grid: DataFrame, n_grid: int, years: int,
-                      value: str = "positive") -> DataFrame:
-    """Per (country, grid date): n, mean and sample deviation of baseline ``value``."""
+                      value: str = "positive", keys: tuple[str, ...] = ("country",)) -> DataFrame:
+    """Per (series key, grid date): n, mean and sample deviation of baseline ``value``.
+
+    A series is one ``country`` by default; ``keys`` names other series columns.
+    """
     return (
         baseline_rows(reports, grid, n_grid, years)
-        .groupBy("country", "grid_date")
+        .groupBy(*keys, "grid_date")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(value).cast("double").alias("mean"),
              F.stddev_samp(value).alias("sd"))
     )
@@ -98,24 +101,26 @@ def zscore(observed, mean, sd):
     return F.when(sd != 0, (observed - mean) / sd)
 
 
-def zscore_rows(reports: DataFrame, origin: str, first: int, last: int, years: int) -> DataFrame:
-    """Covering reports with their country's baseline and z-score, per grid date."""
+def zscore_rows(reports: DataFrame, origin: str, first: int, last: int, years: int,
+                keys: tuple[str, ...] = ("country",)) -> DataFrame:
+    """Covering reports with their series' baseline and z-score, per grid date."""
     spark = reports.sparkSession
     grid = week_grid(spark, origin, first, last)
     n_grid = last - first + 1
-    base = seasonal_baseline(reports, grid, n_grid, years)
+    base = seasonal_baseline(reports, grid, n_grid, years, keys=keys)
     cover = covering_rows(reports, grid, n_grid)
     return (
-        cover.join(base, ["country", "grid_date"])
+        cover.join(base, [*keys, "grid_date"])
         .withColumn("z", zscore(F.col("positive").cast("double"), F.col("mean"), F.col("sd")))
     )
 
 
-def seasonal_zscores(reports: DataFrame, origin: str, first: int, last: int, years: int) -> DataFrame:
-    """Mean z-score of each country's covering reports per grid date."""
+def seasonal_zscores(reports: DataFrame, origin: str, first: int, last: int, years: int,
+                     keys: tuple[str, ...] = ("country",)) -> DataFrame:
+    """Mean z-score of each series' covering reports per grid date."""
     return (
-        zscore_rows(reports, origin, first, last, years)
-        .groupBy("country", F.col("grid_date").alias("start_date"))
+        zscore_rows(reports, origin, first, last, years, keys)
+        .groupBy(*keys, F.col("grid_date").alias("start_date"))
         .agg(F.avg("z").alias("devs"))
     )
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiweave.functions.columns import parse_count, parse_iso_date
 from epiweave.operators import feeds as fd
 from epiweave.operators import panel as pn
 from epiweave.operators import seasonal as ss
 from epiweave.plans.common import Inputs, join_path, most_reported_territory, output_dir
 from epiweave.sources.sinks import materialize, write_table
+from epiweave.sources.tables import FLU_DETECTION_COLUMNS
 
 # Parameter sets of the charts: (origin, first week, last week, baseline years).
 LINE_CHART = ("2017-01-01", 1, 155, 20)
@@ -148,6 +150,37 @@ def zone_seasonal_zscores(spark: SparkSession, tables_dir: str, params=LINE_CHAR
         F.col("country").alias("zone"), "start_date", "devs")
 
 
+def agent_weekly_counts(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
+    """One row per retained report and detection column, shaped like a report.
+
+    ``positive`` holds that column's count (blank as 0), ``country`` the territory and
+    ``feed_column`` the agent, so the seasonal operators can score each (territory, agent)
+    series.
+    """
+    origin, first, last, years = params
+    lo, hi = ss.report_date_range(origin, first, last, years)
+    feed = Inputs(spark, tables_dir).flu.filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi))
+    cols = [c for c in FLU_DETECTION_COLUMNS if c in feed.columns]
+    # Copies share feed_row and every value, so a distinct of the used columns removes them.
+    lines = feed.filter(fd.is_retained()).select("feed_row", "territory", "start_date", *cols).distinct()
+    long = lines.unpivot(["feed_row", "territory", "start_date"], cols, "feed_column", "value")
+    return long.select(
+        F.col("feed_row").alias("report_id"), F.col("territory").alias("country"), "feed_column",
+        parse_iso_date("start_date").alias("start"), parse_count("value").alias("positive"),
+    ).filter(F.col("start").isNotNull())
+
+
+def agent_seasonal_zscores(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
+    """How unusual each agent's detections were per territory and week, against the same
+    season of earlier years: the country z-score applied to one detection column at a time.
+
+    An unusual season of one subtype shows here even when total positives look normal.
+    """
+    counts = agent_weekly_counts(spark, tables_dir, params)
+    return ss.seasonal_zscores(counts, *params, keys=("country", "feed_column")).select(
+        "country", "feed_column", "start_date", "devs")
+
+
 def top_seasonal_anomalies(spark: SparkSession, tables_dir: str, params=LINE_CHART, n: int = 20) -> DataFrame:
     """The ``n`` country-weeks with the largest averaged z-score (a top-k report)."""
     z = seasonal_zscores(spark, tables_dir, params).filter(F.col("devs").isNotNull())
@@ -300,3 +333,19 @@ def _zone_totals_sql() -> str:
 
 ZONE_SEASONAL_ZSCORES_SQL = (
     f"SELECT country AS zone, start_date, devs FROM ({_zscores_sql(*LINE_CHART, reports=_zone_totals_sql())})")
+
+
+def _agent_counts_sql() -> str:
+    from epiweave.plans.surveillance import _COUNT_SQL, _DATE_SQL, RETAINED_LINES_SQL
+
+    cols = ", ".join(FLU_DETECTION_COLUMNS)
+    return f"""(SELECT territory || chr(1) || feed_column AS country, start, positive FROM (
+      SELECT territory, {_DATE_SQL} AS start, feed_column, {_COUNT_SQL.format(c='value')} AS positive
+      FROM (SELECT feed_row, territory, start_date, {cols} FROM {RETAINED_LINES_SQL})
+      UNPIVOT INCLUDE NULLS (value FOR feed_column IN ({cols}))) WHERE start IS NOT NULL)"""
+
+
+AGENT_SEASONAL_ZSCORES_SQL = f"""
+SELECT split_part(country, chr(1), 1) AS country, split_part(country, chr(1), 2) AS feed_column, start_date, devs
+FROM ({_zscores_sql(*LINE_CHART, reports=_agent_counts_sql())})
+"""
