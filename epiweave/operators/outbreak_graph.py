@@ -166,9 +166,10 @@ def serotype_merge(news: DataFrame, tree_vertices: DataFrame, tree_edges: DataFr
     serotypes = mentions.select(F.col("serotype").alias("name")).distinct().select(
         vertex_id("Serotype", "name").alias("id"), F.lit("Serotype").alias("label"), "name")
     new_vertices = serotypes.join(tree_vertices.select("id"), "id", "left_anti")
+    # The species vertex id is '<Label>:<name>', so it is one value: a scalar subquery.
     parent = tree_vertices.filter((F.col("label") == "Species") & (F.col("name") == species)).select(
-        F.col("id").alias("parent_id"), F.lit(1).alias("_k"))
-    wanted = serotypes.select(F.col("id").alias("child_id"), F.lit(1).alias("_k")).join(
-        F.broadcast(parent), "_k").drop("_k")
+        F.min("id")).scalar()
+    wanted = serotypes.select(parent.alias("parent_id"), F.col("id").alias("child_id")).filter(
+        F.col("parent_id").isNotNull())
     new_edges = wanted.join(tree_edges.select("parent_id", "child_id"), ["parent_id", "child_id"], "left_anti")
     return new_vertices, new_edges, mentions
