@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from epiweave.functions.columns import parse_count, parse_iso_date
 from epiweave.operators import feeds as fd
 from epiweave.operators import outbreak_graph as og
-from epiweave.session import store_dir
+from epiweave.session import cut_lineage, store_dir
 from epiweave.sources.tables import FLU_FEED_SCHEMA, OUTBREAK_FEED_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -166,7 +166,7 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
             lines = old.unionByName(new.select(*old.columns))
         else:
             lines = b
-        lines = lines.checkpoint(eager=True)
+        lines = cut_lineage(lines)
         lines.write.mode("overwrite").partitionBy("bucket").parquet(log_p)
         reports = b.select("don_id").distinct()
         verts = og.outbreak_report_nodes(lines.join(reports, "don_id", "left_semi")).select(
@@ -174,7 +174,7 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
         if path_exists(spark, vert_p):
             keep = spark.read.parquet(vert_p).filter(F.col("bucket").isin(touched)).join(reports, "don_id", "left_anti")
             verts = keep.unionByName(verts.select(*keep.columns))
-        verts.checkpoint(eager=True).write.mode("overwrite").partitionBy("bucket").parquet(vert_p)
+        cut_lineage(verts).write.mode("overwrite").partitionBy("bucket").parquet(vert_p)
         edges = og.outbreak_edges(b, lookup).withColumn("bucket", F.pmod(F.col("source_row"), F.lit(BUCKETS)).cast("int"))
         if path_exists(spark, edge_p):
             stored = spark.read.parquet(edge_p)
