@@ -177,7 +177,10 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
         cut_lineage(verts).write.mode("overwrite").partitionBy("bucket").parquet(vert_p)
         edges = og.outbreak_edges(b, lookup).withColumn("bucket", F.pmod(F.col("source_row"), F.lit(BUCKETS)).cast("int"))
         if path_exists(spark, edge_p):
-            stored = spark.read.parquet(edge_p)
+            # Only the buckets of this batch's lines can hold its edges: prune the rest.
+            edge_buckets = [r[0] for r in b.select(
+                F.pmod(F.col("source_row"), F.lit(BUCKETS)).cast("int")).distinct().collect()]  # at most BUCKETS
+            stored = spark.read.parquet(edge_p).filter(F.col("bucket").isin(edge_buckets))
             edges = edges.join(stored.select("source_row"), "source_row", "left_anti")
         edges.write.mode("append").partitionBy("bucket").parquet(edge_p)
         b.unpersist()
