@@ -251,3 +251,12 @@ FROM outbreak_news
 GROUP BY don_id, link, headline, report_date, country, iso, disease_level1, disease_level2, notes,
          cases_total, deaths, cases_confirmed, outbreak_epicenter, received_at
 """
+
+
+def _report_nodes_sql() -> str:
+    from epiweave.plans.outbreak import OUTBREAK_REPORT_NODES_SQL
+
+    return OUTBREAK_REPORT_NODES_SQL
+
+
+OUTBREAK_GRAPH_UPSERT_SQL = f"SELECT don_id, link, headline, report_date, lines FROM ({_report_nodes_sql()})"
