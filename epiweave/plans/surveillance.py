@@ -348,3 +348,23 @@ def _enrich_sql() -> str:
 
 
 ENRICH_OUTBREAK_TAXA_SQL = _enrich_sql()
+
+
+def _ingest_counts_sql() -> str:
+    from epiweave.plans.taxonomy import LINEAGE_EDGES_SQL
+
+    counts = f"""
+SELECT 'vertex' AS element, 'TransmissionZone' AS type, count(*) AS count FROM ({TRANSMISSION_ZONE_NODES_SQL})
+UNION ALL SELECT 'vertex', 'Country', count(*) FROM ({COUNTRY_ZONE_EDGES_SQL})
+UNION ALL SELECT 'vertex', 'Report', count(*) FROM ({FLU_REPORT_NODES_SQL})
+UNION ALL SELECT 'vertex', 'Taxon', count(*) FROM ({LOAD_AGENT_TAXA_SQL})
+UNION ALL SELECT 'edge', 'IN', (SELECT count(*) FROM ({COUNTRY_ZONE_EDGES_SQL}) WHERE zone IS NOT NULL)
+                             + (SELECT count(*) FROM ({FLU_REPORT_NODES_SQL}))
+UNION ALL SELECT 'edge', 'DETECTED', count(*) FROM ({DETECTION_EDGES_SQL})
+UNION ALL SELECT 'edge', 'CONTAINS', count(*) FROM ({LINEAGE_EDGES_SQL})
+          WHERE child_id IN (SELECT tax_id FROM ({LOAD_AGENT_TAXA_SQL}))
+"""
+    return f"SELECT element, type, count FROM ({counts}) WHERE count > 0"
+
+
+INGEST_FLU_SURVEILLANCE_SQL = _ingest_counts_sql()
