@@ -151,7 +151,6 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
     touches, and replaying a batch gives the same tables.
     """
     log_p, vert_p, edge_p = (posixpath.join(path, x) for x in ("lines", "report_vertices", "outbreak_edges"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     from epiweave.sources.sinks import path_exists
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -167,14 +166,15 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
         else:
             lines = b
         lines = cut_lineage(lines)
-        lines.write.mode("overwrite").partitionBy("bucket").parquet(log_p)
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(log_p)
         reports = b.select("don_id").distinct()
         verts = og.outbreak_report_nodes(lines.join(reports, "don_id", "left_semi")).select(
             "don_id", "link", "headline", "report_date", "lines").withColumn("bucket", _bucket("don_id"))
         if path_exists(spark, vert_p):
             keep = spark.read.parquet(vert_p).filter(F.col("bucket").isin(touched)).join(reports, "don_id", "left_anti")
             verts = keep.unionByName(verts.select(*keep.columns))
-        cut_lineage(verts).write.mode("overwrite").partitionBy("bucket").parquet(vert_p)
+        (cut_lineage(verts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(vert_p))
         edges = og.outbreak_edges(b, lookup).withColumn("bucket", F.pmod(F.col("source_row"), F.lit(BUCKETS)).cast("int"))
         if path_exists(spark, edge_p):
             # Only the buckets of this batch's lines can hold its edges: prune the rest.
