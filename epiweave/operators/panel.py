@@ -69,7 +69,10 @@ def to_panel(df: DataFrame, index: str, column: str, value: str) -> DataFrame:
     return df.groupBy(index).pivot(column, cols).agg(F.first(value)).orderBy(index)
 
 
-def from_panel(panel: DataFrame, index: str, column: str, value: str) -> DataFrame:
-    """Wide -> long, keeping null cells."""
+def from_panel(panel: DataFrame, index: str, column: str, value: str, value_type: str = "double") -> DataFrame:
+    """Wide -> long, keeping null cells.  A panel with no value columns gives no rows."""
     cols = [c for c in panel.columns if c != index]
+    if not cols:
+        return panel.select(index, F.lit(None).cast("string").alias(column),
+                            F.lit(None).cast(value_type).alias(value)).limit(0)
     return panel.unpivot(index, cols, column, value)

@@ -146,13 +146,14 @@ def graph_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return v.unionByName(e).select("element", "type", "count")
 
 
-def most_reported_territory(inp: Inputs) -> str:
-    """The territory with the most feed rows (ties: smallest name); one scalar."""
+def most_reported_territory(inp: Inputs) -> str | None:
+    """The territory with the most feed rows (ties: smallest name); one scalar.
+
+    None for an empty feed, which then matches no report, so the job returns no rows.
+    """
     row = (inp.flu.groupBy("territory").count()
            .orderBy(F.col("count").desc(), F.col("territory").asc()).first())
-    if row is None:
-        raise ValueError("the feed is empty")
-    return row["territory"]
+    return None if row is None else row["territory"]
 
 
 def join_path(*parts: str) -> str:

@@ -222,7 +222,7 @@ def build_outbreak_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = outbreak_graph(Inputs(spark, tables_dir), checkpoint=False)
     path = output_dir(spark, "outbreak_graph", tables_dir)
     write_graph(g.vertices, g.edges, path)
-    v, e = read_graph(spark, path)
+    v, e = read_graph(spark, path, g.vertices.schema, g.edges.schema)
     return graph_counts(v, e)
 
 

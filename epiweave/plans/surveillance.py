@@ -166,7 +166,7 @@ def ingest_flu_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = output_dir(spark, "surveillance_graph", tables_dir)
     write_graph(vertices, edges, path)
-    sv, se = read_graph(spark, path)
+    sv, se = read_graph(spark, path, vertices.schema, edges.schema)
     return graph_counts(sv, se)
 
 

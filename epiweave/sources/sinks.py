@@ -40,9 +40,15 @@ def write_graph(vertices: DataFrame, edges: DataFrame, path: str, mode: str = "o
     write_table(edges, posixpath.join(path, "edges"), ["type"], mode)
 
 
-def read_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    return (spark.read.parquet(posixpath.join(path, "vertices")),
-            spark.read.parquet(posixpath.join(path, "edges")))
+def read_graph(spark: SparkSession, path: str, vertex_schema=None, edge_schema=None) -> tuple[DataFrame, DataFrame]:
+    """Read a stored graph; with the schemas it was written with, an empty graph reads too
+    (a partitioned write of no rows leaves no file to take the schema from)."""
+
+    def read(name, schema):
+        r = spark.read if schema is None else spark.read.schema(schema)
+        return r.parquet(posixpath.join(path, name))
+
+    return read("vertices", vertex_schema), read("edges", edge_schema)
 
 
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

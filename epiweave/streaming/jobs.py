@@ -69,11 +69,22 @@ def typed_report_stream(lines: DataFrame) -> DataFrame:
     return fd.type_reports(lines.filter(fd.is_retained()).dropDuplicates(["feed_row"]))
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows of ``schema`` when no batch has written it yet."""
+    from epiweave.sources.sinks import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    # Partition columns of the stored table (e.g. hash buckets) are not part of the result.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def ingest_flu_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Append each new retained line to the typed-report sink exactly once."""
     _use_rocksdb(spark)
-    _run(typed_report_stream(source).writeStream.format("parquet").outputMode("append"), checkpoint, sink)
-    return spark.read.parquet(sink)
+    typed = typed_report_stream(source)
+    _run(typed.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    return _stored(spark, sink, typed.schema)
 
 
 def weekly_totals_stream(lines: DataFrame) -> DataFrame:
@@ -93,12 +104,16 @@ def _batch_log_writer(path: str):
     return write
 
 
-def latest_versions(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """Compact an update log: the row of the latest batch per key.
+def latest_versions(spark: SparkSession, log: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Compact an update log of rows of ``schema``: the row of the latest batch per key.
 
     ``max_by`` combines partially before the shuffle, so a key updated in every batch
     reaches its final task as one row per input partition.
     """
+    from epiweave.sources.sinks import path_exists
+
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(log)
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
@@ -110,7 +125,7 @@ def weekly_positivity(spark: SparkSession, source: DataFrame, log: str, checkpoi
     _use_rocksdb(spark)
     agg = weekly_totals_stream(source)
     _run(agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log)), checkpoint)
-    cur = latest_versions(spark, log, ["country", "week_start"])
+    cur = latest_versions(spark, log, ["country", "week_start"], agg.schema)
     return cur.select("country", "week_start", "reports", "processed", "positive",
                       F.when(F.col("processed") != 0, F.col("positive") / F.col("processed")).alias("positivity"))
 
@@ -131,7 +146,7 @@ def dedup_bulletins(spark: SparkSession, source: DataFrame, log: str, checkpoint
         F.min("source_row").alias("source_row"),
         F.min_by(F.struct(*_DEDUP_OUTPUT), "source_row").alias("first"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log)), checkpoint)
-    cur = latest_versions(spark, log, ["copy"])
+    cur = latest_versions(spark, log, ["copy"], agg.schema)
     return cur.select("source_row", *[F.col(f"first.{c}").alias(c) for c in _DEDUP_OUTPUT])
 
 
@@ -186,7 +201,8 @@ def upsert_outbreak_graph(spark: SparkSession, source: DataFrame, lookup: DataFr
         b.unpersist()
 
     _run(source.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(vert_p).drop("bucket")
+    schema = og.outbreak_report_nodes(source).select("don_id", "link", "headline", "report_date", "lines").schema
+    return _stored(spark, vert_p, schema)
 
 
 # ----------------------------------------------------------------- jobs over a table folder
