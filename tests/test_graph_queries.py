@@ -138,3 +138,14 @@ def test_label_scan_degrees(spark, sf0001, graph):
     want = {v: deg[v] for v, lab in labels.items() if lab == "Region"}
     got = {r["id"]: r["degree"] for r in outbreak.label_scan(spark, sf0001).collect()}
     assert got == want
+
+
+def test_parent_taxa(spark, sf0001, graph):
+    labels, edges = graph
+    want = Counter()
+    for a, b, t in edges:
+        if t == "CONTAINS" and labels.get(b) == "Serotype":
+            want[(b, a, labels.get(a))] += 1
+    got = {(r["seed_id"], r["parent_id"], r["parent_label"]): r["edges"]
+           for r in outbreak.parent_taxa(spark, sf0001).collect()}
+    assert got == dict(want) and want
