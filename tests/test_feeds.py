@@ -7,6 +7,7 @@ import datetime as dt
 from epiweave.operators import feeds as fd
 from epiweave.sources.tables import FLU_FEED_SCHEMA
 
+# A made-up feed line; each test overrides some of its fields.
 BASE = dict(territory="T", transmission_zone="Z", start_date="2020-01-06", collected="5", processed="4",
             total_positive="2", total_negative="2", a_h1="", a_h1n1pdm09="", a_h3="1", a_h5="",
             a_not_subtyped="", b_yamagata="", b_victoria="", b_not_subtyped="",

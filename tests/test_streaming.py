@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from epiweave.sources.tables import FLU_FEED_SCHEMA, OUTBREAK_FEED_SCHEMA
 from epiweave.streaming import jobs as sj
 
+# Feed and bulletin lines below are made up for the test.
 FLU_BASE = dict(territory="T", transmission_zone="Z", start_date="2020-01-06", collected="5", processed="10",
                 total_positive="2", total_negative="8", a_h1="", a_h1n1pdm09="", a_h3="", a_h5="",
                 a_not_subtyped="", b_yamagata="", b_victoria="", b_not_subtyped="",
