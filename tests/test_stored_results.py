@@ -52,3 +52,18 @@ def test_facet_cache_is_reused_only_when_complete(spark, sf0001):
     assert Counter(first) == Counter(seasonal.country_facet_deviations(spark, sf0001).collect())
     other = seasonal.country_facet_deviations(spark, sf0001, excluded=["Unassigned territory"])
     assert all(r["country"] != "Unassigned territory" for r in other.collect())
+
+
+def test_vocabulary_export_writes_one_sorted_file_per_source(spark, sf0001):
+    import glob
+    import os
+
+    vocab = outbreak.export_disease_vocabulary(spark, sf0001).collect()
+    base = output_dir(spark, "export_disease_vocabulary", sf0001)
+    for source in ("catalog", "bulletin"):
+        files = [f for f in glob.glob(os.path.join(base, source, "part-*")) if os.path.getsize(f) > 0]
+        assert len(files) == 1, source
+        with open(files[0], encoding="utf-8") as fh:
+            written = fh.read().split("\n")[:-1]
+        names = sorted((r["name"] for r in vocab if r["source"] == source), key=lambda n: n.encode())
+        assert written == names and names, source
