@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.llm import decontaminate, quality, toxicity
+from epiweave.llm import decontaminate, quality, similarity_join, toxicity
 from epiweave.llm.texts import fold
 from epiweave.sources.tables import read_table
 
@@ -29,3 +29,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats passages of the benchmark items."""
     return decontaminate.measure(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similarity_join.similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)
