@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.llm import decontaminate, quality, similarity_join, toxicity
+from epiweave.llm import decontaminate, mixing, quality, secret_index, similarity_join, toxicity
 from epiweave.llm.texts import fold
 from epiweave.sources.tables import read_table
 
@@ -34,3 +34,14 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similarity_join.similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, with their places."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return secret_index.summarise(secret_index.find_secrets(documents))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in a mix of sources that lifts the small ones."""
+    return mixing.mix(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
