@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.llm import decontaminate, mixing, quality, secret_index, similarity_join, toxicity
+from epiweave.llm import decontaminate, main_text, mixing, nearest, quality, secret_index, similarity_join, toxicity
 from epiweave.llm.texts import fold
 from epiweave.sources.tables import read_table
 
@@ -45,3 +45,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mix of sources that lifts the small ones."""
     return mixing.mix(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_table(spark, tables_dir, "pages"))
