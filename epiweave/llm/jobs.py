@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.llm import decontaminate, language_model, main_text, mixing, nearest, quality, secret_index, similarity_join, toxicity
+from epiweave.llm import decontaminate, language_model, licences, main_text, mixing, nearest, quality, secret_index, similarity_join, toxicity
 from epiweave.llm.texts import fold
 from epiweave.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document, learnt outside the held-out seventh."""
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     return language_model.score(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in all documents, with their families."""
+    return licences.find_notices(read_table(spark, tables_dir, "documents"))
