@@ -13,6 +13,10 @@ exact copies cost nothing beyond the first, in four steps:
    tokens that a set shares with the row bounds its overlap with any member from above.
 4. Only groups whose bound qualifies are opened, and the set is compared with the members that
    share a token with it. These links join the groups.
+
+A token held by very many groups marks a crowd: copies of one text that differ too much from each
+other to link. There, the shingles of the whole crowd are one union, and a set with too few of its
+shingles in any other member is settled without a single comparison.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ from epiweave.llm.components import connected_components
 from epiweave.llm.texts import hashes, utf8, words
 from epiweave.session import cut_lineage
 
+CROWD = 32  # groups that hold one token
+BROADCAST_ROWS = 500_000  # rows of two numbers
+BROADCAST_ITEMS = 3_000_000  # shingles, 8 bytes each
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -136,6 +144,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def _uncrowded(matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The matrix without those members of crowds that cannot link to any other member."""
+    crowd = matrix.where(F.col("groups") > CROWD)
+    half = F.filter("items", lambda i: i % 2 == 0)  # more shingles missing in a half than may be missing in all settle it too
+    items = (crowd.select("node").distinct().join(sets, "node")
+             .select("node", F.size("items").alias("size"), F.size(half).alias("part"), F.explode(half).alias("item")))
+    union = items.groupBy("item").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("item")
+    able = (items.join(union, "item").groupBy("node", "size", "part").agg(F.count("*").alias("held"))
+            .where(100 * (F.col("part") - F.col("held")) <= (100 - percent) * F.col("size")).select("node"))
+    return matrix.where(F.col("groups") <= CROWD).unionByName(crowd.join(able, "node", "left_semi"))
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents``.
 
@@ -150,15 +170,20 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     matrix = cut_lineage(dealt.join(pools.drop("last"), "token").distinct())  # tokens of two sets or more
 
     known = rows.where("doc_id is not null").join(matrix.select("node").distinct(), "node")
-    firsts = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    firsts = cut_lineage(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    if firsts.count() <= BROADCAST_ROWS:
+        firsts = F.broadcast(firsts)
     sets = cut_lineage(_sets(documents, firsts, size).dropDuplicates(["node"]))
 
+    if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
+        sets = F.broadcast(sets)
+
     pairs = matrix.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(_confirmed(pairs, sets, percent))
     groups = connected_components(links)
     matrix = matrix.drop("first").join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("grp"))
-    apart = matrix.groupBy("token").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("token")
-    matrix = cut_lineage(matrix.join(apart, "token"))
+    apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
+    matrix = cut_lineage(_uncrowded(cut_lineage(matrix.join(apart, "token")), sets, percent))
 
     least = rows.where("least is not null").groupBy("node").agg(F.min("least").alias("least"))
     unions = matrix.select("token", F.col("grp").alias("other")).distinct()
@@ -166,7 +191,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
              .join(least, "node").where("shared >= least").select("node", "other"))
     members = matrix.select("token", F.col("node").alias("member"), F.col("grp").alias("other"))
     opened = (matrix.join(bound, "node").join(members, ["token", "other"])
-              .select(F.col("node").alias("a"), F.col("member").alias("b")).distinct())
+              .groupBy(F.col("node").alias("a"), F.col("member").alias("b")).agg(F.count("*").alias("shared"))
+              .join(least.withColumnRenamed("node", "a"), "a").where("shared >= least").select("a", "b"))
     links = links.unionByName(_confirmed(opened, sets, percent))
 
     components = connected_components(links)
