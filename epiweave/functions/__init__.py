@@ -5,7 +5,6 @@ from epiweave.functions.columns import (
     clean_name,
     sanitize_rank,
     is_blank,
-    count_or_zero,
     parse_count,
     parse_iso_date,
     parse_bulletin_date,

@@ -66,15 +66,10 @@ def parse_count(col: Column | str) -> Column:
     """Integer text -> bigint; null or empty -> 0; any other text -> null."""
     c = _c(col)
     return F.when(is_blank(c), F.lit(0).cast("bigint")).when(
-        c.rlike(r"^[0-9]+$"), c.try_cast("bigint")
+        c.rlike(r"^[0-9]+\z"), c.try_cast("bigint")
     )
 
 
-def count_or_zero(col: Column | str) -> Column:
-    """Alias of ``parse_count`` used where the count feeds a sum."""
-    return parse_count(col)
-
-
 def parse_iso_date(col: Column | str) -> Column:
     """'YYYY-MM-DD' -> date; null, blank or anything else -> null."""
     c = _c(col)
@@ -98,7 +93,7 @@ def parse_bulletin_date(col: Column | str) -> Column:
 def parse_thousands(col: Column | str) -> Column:
     """'1,234' or '1234' -> 1234; 'NA', blank or other text -> null."""
     c = F.regexp_replace(_c(col), ",", "")
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def na_to_null(col: Column | str) -> Column:

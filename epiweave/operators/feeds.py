@@ -145,7 +145,7 @@ def late_report_audit(feed: DataFrame, lag_days: int = 28) -> DataFrame:
 
 
 def _unsigned_int_or_blank(c: Column) -> Column:
-    return is_blank(c) | c.rlike(r"^[0-9]+$")
+    return is_blank(c) | c.rlike(r"^[0-9]+\z")
 
 
 def validation_reason() -> Column:

@@ -117,7 +117,7 @@ def taxon_upsert(taxa: DataFrame, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     )
 
 
-def descendant_counts(vertices: DataFrame, edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def descendant_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct descendants and subtree height of every vertex of a parent->child graph.
 
     The transitive closure grows one edge per round: (ancestor, descendant) pairs at exact
@@ -140,8 +140,6 @@ def descendant_counts(vertices: DataFrame, edges: DataFrame, max_depth: int = 10
         if nxt.limit(1).count() == 0:
             break
         k += 1
-        if k > max_depth:
-            raise ValueError(f"taxon graph deeper than {max_depth}; refusing to continue")
         closure = closure.unionByName(nxt)
         frontier = nxt
     stats = closure.groupBy("a").agg(F.count_distinct("d").alias("descendants"), F.max("k").alias("depth"))

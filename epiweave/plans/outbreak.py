@@ -197,7 +197,7 @@ def serotype_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     out = output_dir(spark, "serotype_merge", tables_dir)
     vpath, epath = join_path(out, "vertices"), join_path(out, "edges")
-    if not path_exists(spark, join_path(vpath, "_SUCCESS")):
+    if not all(path_exists(spark, join_path(p, "_SUCCESS")) for p in (vpath, epath)):  # or a first run was interrupted
         tree = taxonomy_tree(inp)
         write_table(tt.tree_vertices(tree).select("id", "label", "name"), vpath)
         write_table(tt.taxonomy_tree_graph(tree).select("parent_id", "child_id"), epath)

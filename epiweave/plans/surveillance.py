@@ -56,12 +56,12 @@ def flu_report_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_taxon_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    return rs.agent_taxon_map(inp.flu.columns, inp.agents, inp.names)
+    return rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
 
 
 def detection_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    amap = rs.agent_taxon_map(inp.flu.columns, inp.agents, inp.names)
+    amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
     return sg.detection_edges(fd.retained_with_ordinal(inp.flu), amap)
 
 
@@ -87,7 +87,7 @@ def suggest_spellings(spark: SparkSession, tables_dir: str, max_distance: int =
 
 
 def _agent_lineages(inp: Inputs) -> tuple[DataFrame, DataFrame]:
-    amap = rs.agent_taxon_map(inp.flu.columns, inp.agents, inp.names)
+    amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
     records = tx.latest_taxon_records(inp.taxa)
     return tx.lineage_subgraph(records, amap.select("tax_id"))
 
@@ -138,7 +138,7 @@ def ingest_flu_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones = sg.transmission_zone_nodes(feed)
     countries = sg.country_zone_edges(feed)
     reports = sg.flu_report_nodes(lines)
-    amap = rs.agent_taxon_map(feed.columns, inp.agents, inp.names)
+    amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
     detections = sg.detection_edges(lines, amap)
     records = tx.latest_taxon_records(inp.taxa)
     tv, te = tx.lineage_subgraph(records, amap.select("tax_id"))

@@ -42,8 +42,17 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def table_files(tables_dir: str, name: str) -> str:
+    """A pattern for the files of a table, be it a single file or a folder of them.
+
+    A plain path to a single file is no valid stream source; a pattern that only this one name
+    matches is.
+    """
+    return posixpath.join(tables_dir, f"{name}.parque[t]")
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = 1000) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (optionally matching ``glob``)."""
     r = spark.readStream.schema(schema)
     if glob:
@@ -219,19 +228,19 @@ def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
 def flu_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the laboratory feed of ``tables_dir`` into the typed-report sink."""
     sink, ckpt = _paths(spark, "flu_feed_stream_ingest", tables_dir)
-    src = file_stream(spark, tables_dir, FLU_FEED_SCHEMA, "flu_reports.parquet")
+    src = file_stream(spark, table_files(tables_dir, "flu_reports"), FLU_FEED_SCHEMA)
     return ingest_flu_stream(spark, src, sink, ckpt)
 
 
 def weekly_positivity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _paths(spark, "weekly_positivity_stream", tables_dir)
-    src = file_stream(spark, tables_dir, FLU_FEED_SCHEMA, "flu_reports.parquet")
+    src = file_stream(spark, table_files(tables_dir, "flu_reports"), FLU_FEED_SCHEMA)
     return weekly_positivity(spark, src, sink, ckpt)
 
 
 def outbreak_news_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _paths(spark, "outbreak_news_stream_dedup", tables_dir)
-    src = file_stream(spark, tables_dir, OUTBREAK_FEED_SCHEMA, "outbreak_news.parquet")
+    src = file_stream(spark, table_files(tables_dir, "outbreak_news"), OUTBREAK_FEED_SCHEMA)
     return dedup_bulletins(spark, src, sink, ckpt)
 
 
@@ -239,7 +248,7 @@ def outbreak_graph_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from epiweave.sources.tables import read_table
 
     sink, ckpt = _paths(spark, "outbreak_graph_upsert", tables_dir)
-    src = file_stream(spark, tables_dir, OUTBREAK_FEED_SCHEMA, "outbreak_news.parquet")
+    src = file_stream(spark, table_files(tables_dir, "outbreak_news"), OUTBREAK_FEED_SCHEMA)
     return upsert_outbreak_graph(spark, src, read_table(spark, tables_dir, "country_lookup"), sink, ckpt)
 
 

@@ -109,3 +109,13 @@ def test_outbreak_graph_upsert_is_idempotent(spark, place):
     assert run() == first
     assert spark.read.parquet(os.path.join(place["sink"], "report_vertices")).groupBy("don_id").count().filter(
         F.col("count") > 1).count() == 0
+
+
+def test_feed_streams_read_a_folder_table_like_a_single_file(spark, sf0001, tmp_path):
+    from epiweave.streaming import jobs
+
+    for name in ("flu_reports", "outbreak_news", "country_lookup"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.flu_feed_stream_ingest, jobs.weekly_positivity_stream, jobs.outbreak_news_stream_dedup, jobs.outbreak_graph_upsert):
+        single = sorted(map(str, job(spark, sf0001).collect()))
+        assert single and single == sorted(map(str, job(spark, str(tmp_path)).collect()))
