@@ -33,7 +33,7 @@ from epiweave.session import cut_lineage
 
 CROWD = 32  # groups that hold one token
 BROADCAST_ROWS = 500_000  # rows of two numbers
-BROADCAST_ITEMS = 3_000_000  # shingles, 8 bytes each
+BROADCAST_ITEMS = 6_000_000  # shingles, 8 bytes each
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,14 +178,15 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
         sets = F.broadcast(sets)
 
-    pairs = matrix.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    least = cut_lineage(rows.where("least is not null").groupBy("node").agg(F.min("least").alias("least")))
+    pairs = (matrix.where("node != first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+             .join(least.withColumnRenamed("node", "b"), "b").where("shared >= least").select("a", "b"))
     links = cut_lineage(_confirmed(pairs, sets, percent))
     groups = connected_components(links)
     matrix = matrix.drop("first").join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("grp"))
     apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
     matrix = cut_lineage(_uncrowded(cut_lineage(matrix.join(apart, "token")), sets, percent))
 
-    least = rows.where("least is not null").groupBy("node").agg(F.min("least").alias("least"))
     unions = matrix.select("token", F.col("grp").alias("other")).distinct()
     bound = (matrix.join(unions, "token").where("grp < other").groupBy("node", "other").agg(F.count("*").alias("shared"))
              .join(least, "node").where("shared >= least").select("node", "other"))
