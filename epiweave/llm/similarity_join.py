@@ -7,16 +7,16 @@ exact copies cost nothing beyond the first, in four steps:
    token. Two sets over the threshold differ in fewer shingles than there are blocks, so they have
    whole blocks in common. No pair is missed, and a passage that many documents share makes no
    candidates, because blocks mix it with the rest of each text.
-2. Groups. Every set is compared with the first set that holds the same token. Confirmed links
-   partition similar documents into groups.
+2. Groups. Every set is compared with the most central set that holds the same token: the one
+   whose tokens most others hold. Confirmed links partition similar documents into groups.
 3. Matrix. The tokens of all members are the group's row in the token-group matrix. The number of
    tokens that a set shares with the row bounds its overlap with any member from above.
 4. Only groups whose bound qualifies are opened, and the set is compared with the members that
    share a token with it. These links join the groups.
 
-A token held by very many groups marks a crowd: copies of one text that differ too much from each
-other to link. There, the shingles of the whole crowd are one union, and a set with too few of its
-shingles in any other member is settled without a single comparison.
+A token held by many groups marks a crowd: copies of one text that differ too much from each other
+to link. There, how each set differs from the central one bounds its overlap with all others, which
+settles nearly all pairs without listing them.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from epiweave.llm.components import connected_components
 from epiweave.llm.texts import hashes, utf8, words
 from epiweave.session import cut_lineage
 
-CROWD = 32  # groups that hold one token
+CROWD = 16  # groups that hold one token
+ANY = 2**62  # a bound that rules nothing out
 BROADCAST_ROWS = 500_000  # rows of two numbers
 BROADCAST_ITEMS = 6_000_000  # shingles, 8 bytes each
 
@@ -144,16 +145,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
-def _uncrowded(matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The matrix without those members of crowds that cannot link to any other member."""
+def _promising(matrix: DataFrame, least: DataFrame) -> DataFrame:
+    """The matrix without sets that have fewer tokens left than any two linked sets share."""
+    able = matrix.groupBy("node").agg(F.count("*").alias("left")).join(least, "node").where("left >= least").select("node")
+    return matrix.join(able, "node", "left_semi")
+
+
+def _too_lonely(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that cannot link, because too many of their shingles are in no other set."""
+    items = sets.select("node", F.explode("items").alias("item"))
+    lonely = items.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    return (lonely.groupBy("node").agg(F.count("*").alias("lonely")).join(sets.select("node", F.size("items").alias("size")), "node")
+            .where(100 * F.col("lonely") > (100 - percent) * F.col("size")).select("node"))
+
+
+def _crowd_bounds(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(first, node, need, give) for the members of crowds: two of them can only link if neither needs more than the other gives.
+
+    Both are measured against the ``first`` set of the crowd. With D the shingles in which a set
+    differs from it, two sets x and y differ in |Dx| + |Dy| - 2 |Dx & Dy| shingles. Differences that
+    no other member has are never common, so each set caps what can be common.
+    """
+    stars = crowd.select("first", "node").distinct()
+    both = (stars.join(sets.select("node", F.col("items").alias("x")), "node")
+            .join(sets.select(F.col("node").alias("first"), F.col("items").alias("y")), "first"))
+    differ = cut_lineage(both.select("first", "node", F.size("x").alias("size"),
+                                     F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("items")))
+    items = differ.select("first", "node", F.explode("items").alias("item"))
+    lonely = (items.groupBy("first", "item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+              .groupBy("first", "node").agg(F.count("*").alias("lonely")))
+    need = (100 + percent) * F.size("items") - (100 - percent) * F.col("size")
+    common = F.size("items") - F.coalesce("lonely", F.lit(0))
+    return (differ.join(lonely, ["first", "node"], "left").withColumn("need", need.cast("long"))
+            .select("first", "node", "need", (2 * (100 + percent) * common - F.col("need")).alias("give")))
+
+
+def _bounded(matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The matrix with what each set needs and gives; outside crowds nothing is ruled out."""
     crowd = matrix.where(F.col("groups") > CROWD)
-    half = F.filter("items", lambda i: i % 2 == 0)  # more shingles missing in a half than may be missing in all settle it too
-    items = (crowd.select("node").distinct().join(sets, "node")
-             .select("node", F.size("items").alias("size"), F.size(half).alias("part"), F.explode(half).alias("item")))
-    union = items.groupBy("item").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("item")
-    able = (items.join(union, "item").groupBy("node", "size", "part").agg(F.count("*").alias("held"))
-            .where(100 * (F.col("part") - F.col("held")) <= (100 - percent) * F.col("size")).select("node"))
-    return matrix.where(F.col("groups") <= CROWD).unionByName(crowd.join(able, "node", "left_semi"))
+    inside = crowd.join(_crowd_bounds(crowd, sets, percent), ["first", "node"]).select("token", "node", "grp", "need", "give")
+    outside = matrix.where(F.col("groups") <= CROWD).select("token", "node", "grp", F.lit(-ANY).alias("need"), F.lit(ANY).alias("give"))
+    return outside.unionByName(inside)
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -166,32 +198,42 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     rows = cut_lineage(_sketches(documents, size, percent))
     dealt = rows.where("tokens is not null").select("node", F.explode("tokens").alias("token")).repartition("token")
-    pools = dealt.groupBy("token").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    matrix = cut_lineage(dealt.join(pools.drop("last"), "token").distinct())  # tokens of two sets or more
+    pools = (dealt.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("holders"))
+             .where("x < y").select("token", "holders"))
+    least = cut_lineage(rows.where("least is not null").groupBy("node").agg(F.min("least").alias("least")))
+    shared = cut_lineage(_promising(cut_lineage(dealt.join(pools, "token").distinct()), least))  # tokens of two sets or more
 
-    known = rows.where("doc_id is not null").join(matrix.select("node").distinct(), "node")
+    known = rows.where("doc_id is not null").join(shared.select("node").distinct(), "node")
     firsts = cut_lineage(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     if firsts.count() <= BROADCAST_ROWS:
         firsts = F.broadcast(firsts)
     sets = cut_lineage(_sets(documents, firsts, size).dropDuplicates(["node"]))
-
+    sets = cut_lineage(sets.join(_too_lonely(sets, percent), "node", "left_anti"))
     if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
         sets = F.broadcast(sets)
 
-    least = cut_lineage(rows.where("least is not null").groupBy("node").agg(F.min("least").alias("least")))
+    shared = cut_lineage(shared.join(sets.select("node"), "node", "left_semi"))
+    central = shared.groupBy("node").agg(F.sum("holders").alias("weight"))
+    centres = shared.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("first"))
+    matrix = cut_lineage(shared.select("token", "node").join(centres, "token"))
+
     pairs = (matrix.where("node != first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
              .join(least.withColumnRenamed("node", "b"), "b").where("shared >= least").select("a", "b"))
     links = cut_lineage(_confirmed(pairs, sets, percent))
     groups = connected_components(links)
-    matrix = matrix.drop("first").join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("grp"))
-    apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
-    matrix = cut_lineage(_uncrowded(cut_lineage(matrix.join(apart, "token")), sets, percent))
-
-    unions = matrix.select("token", F.col("grp").alias("other")).distinct()
-    bound = (matrix.join(unions, "token").where("grp < other").groupBy("node", "other").agg(F.count("*").alias("shared"))
+    matrix = matrix.join(groups, "node", "left").select("token", "node", "first", F.coalesce("component", "node").alias("grp"))
+    for _ in range(2):  # sets that go leave other tokens to a single group
+        apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
+        matrix = cut_lineage(_promising(matrix.drop("groups").join(apart, "token"), least))
+    matrix = cut_lineage(_bounded(matrix, sets, percent))
+
+    unions = matrix.groupBy("token", F.col("grp").alias("other")).agg(F.min("need").alias("least_need"), F.max("give").alias("most_given"))
+    bound = (matrix.join(unions, "token").where("grp < other and need <= most_given and least_need <= give")
+             .groupBy("node", "other").agg(F.count("*").alias("shared"))
              .join(least, "node").where("shared >= least").select("node", "other"))
-    members = matrix.select("token", F.col("node").alias("member"), F.col("grp").alias("other"))
-    opened = (matrix.join(bound, "node").join(members, ["token", "other"])
+    members = matrix.select("token", F.col("node").alias("member"), F.col("grp").alias("other"),
+                            F.col("need").alias("member_need"), F.col("give").alias("member_gives"))
+    opened = (matrix.join(bound, "node").join(members, ["token", "other"]).where("need <= member_gives and member_need <= give")
               .groupBy(F.col("node").alias("a"), F.col("member").alias("b")).agg(F.count("*").alias("shared"))
               .join(least.withColumnRenamed("node", "a"), "a").where("shared >= least").select("a", "b"))
     links = links.unionByName(_confirmed(opened, sets, percent))
