@@ -1,9 +1,7 @@
 """Exact Jaccard join of documents on their word n-grams, by a token-group matrix.
 
 A document is the set of its shingles (n-grams of words). The join works on distinct sets, so
-exact copies cost nothing beyond the first. A set that has too many shingles to itself cannot link.
-Most are found from a sample of the shingle hashes alone, so only the others are kept in full and
-joined, in four steps:
+exact copies cost nothing beyond the first, in four steps:
 
 1. Tokens. The shingles of a set are dealt into blocks by hash, and the content of a block is one
    token. Two sets over the threshold differ in fewer shingles than there are blocks, so they have
@@ -102,31 +100,43 @@ class Blocks:
         return tokens, max(1, least)
 
 
-def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its set (a hash of all shingles), their number, and a sample of them.
+def _node(s: np.ndarray) -> int:
+    """The key of a set: a hash of all its shingles."""
+    return xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63
 
-    The samples of all sets cover the same part of the hash range, so a shingle that two sets have
-    in common is in both or in neither. The part is large enough that a set with nothing in common
-    with others shows more lonely shingles than it may have. A task gives the sample of a set only
-    once, however many copies it meets.
-    """
-    part = np.uint64(int(min(0.99, 1.5 * (100 - percent) / 100 + 0.05) * 2**64))
 
-    def sketch(batches):
-        seen = set()
+def _rows(documents: DataFrame, size: int) -> DataFrame:
+    """(doc_id, node, n_shingles) of every document."""
+    def read(batches):
+        for batch in batches:
+            sets = [shingles(t, size) for t in utf8(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(_node, sets), pa.int64()),
+                                              pa.array(map(len, sets), pa.int64())], ["doc_id", "node", "n_shingles"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id bigint, node bigint, n_shingles bigint")
+
+
+def _dealt(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, token, least): the block tokens of every set, and how many of them any linked set shares.
+
+    They go straight into a shuffle; texts are read again for all else, since token lists are about
+    as large as the texts. A task gives the tokens of a set only once, however many copies it meets.
+    """
+    def deal(batches):
+        blocks, seen = Blocks(percent), set()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+            for text in utf8(batch.column(0)):
                 s = shingles(text, size)
-                node = xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63
-                rows.append((doc, node, len(s), None if node in seen else s[:np.searchsorted(s, part)].view(np.int64)))
-                seen.add(node)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names) if rows else batch.slice(0, 0)
+                if len(s) and (node := _node(s)) not in seen:
+                    seen.add(node)
+                    rows.append((node, *blocks.tokens(s)))
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["node", "tokens", "least"])
 
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    names = ["doc_id", "node", "n_shingles", "items"]
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id bigint, node bigint, n_shingles bigint, items array<bigint>")
+    types = [pa.int64(), pa.list_(pa.int64()), pa.int32()]
+    tokens = documents.select("text").mapInArrow(deal, "node bigint, tokens array<bigint>, least int")
+    return tokens.select("node", F.explode("tokens").alias("token"), "least").repartition("token")
 
 
 def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
@@ -134,7 +144,7 @@ def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     def read(batches):
         for batch in batches:
             rows = [(n, s) for n, t in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)
-                    if xxhash.xxh3_64_intdigest((s := shingles(t, size)).tobytes()) - 2**63 == n]
+                    if _node(s := shingles(t, size)) == n]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in rows], pa.int64()),
                                               pa.array([s.view(np.int64) for _, s in rows], pa.list_(pa.int64()))], ["node", "items"])
 
@@ -142,18 +152,6 @@ def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(read, "node bigint, items array<bigint>")
 
 
-def _tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, tokens, least): the block tokens of each set, and how many of them any linked set shares."""
-    def deal(batches):
-        blocks = Blocks(percent)
-        for batch in batches:
-            dealt = [blocks.tokens(np.array(items, np.int64).view(np.uint64)) for items in batch.column(1).to_numpy(zero_copy_only=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t for t, _ in dealt], pa.list_(pa.int64())),
-                                              pa.array([n for _, n in dealt], pa.int32())], ["node", "tokens", "least"])
-
-    return sets.select("node", "items").mapInArrow(deal, "node bigint, tokens array<bigint>, least int")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose Jaccard similarity reaches the threshold."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
@@ -170,14 +168,16 @@ def _promising(matrix: DataFrame, least: DataFrame) -> DataFrame:
 
 
 def _too_lonely(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that cannot link, because too many of their shingles are in no other set.
+    """Sets that cannot link, because too many of their shingles are in no other set.
 
-    ``items`` may hold a sample of the ``n_shingles`` of a set; then fewer sets are found.
+    Only one part of the hash range is looked at, the same for all sets. It is large enough that a set
+    with little in common with others shows more lonely shingles than it may have in all.
     """
-    items = sets.select("node", F.explode("items").alias("item"))
+    part = int(min(0.49, 1.5 * (100 - percent) / 100 + 0.05) * 2**64)
+    items = sets.select("node", F.explode("items").alias("item")).where(F.col("item").between(0, part))
     lonely = items.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    return (lonely.groupBy("node").agg(F.count("*").alias("lonely")).join(sets.select("node", "n_shingles"), "node")
-            .where(100 * F.col("lonely") > (100 - percent) * F.col("n_shingles")).select("node"))
+    return (lonely.groupBy("node").agg(F.count("*").alias("lonely")).join(sets.select("node", F.size("items").alias("size")), "node")
+            .where(100 * F.col("lonely") > (100 - percent) * F.col("size")).select("node"))
 
 
 def _crowd_bounds(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,23 +217,24 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     words has no shingles and is its own component. A row without doc_id links like any other
     and gets the component of its group, or null if no member has an id.
     """
-    rows = cut_lineage(_sketches(documents, size, percent))
-    known = rows.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    firsts = cut_lineage(known.join(_too_lonely(rows.where("items is not null"), percent), "node", "left_anti"))
+    dealt = _dealt(documents, size, percent)
+    # Counting ``least`` makes both readers of ``dealt`` need the same columns, so they share one shuffle.
+    pools = (dealt.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("least").alias("holders"))
+             .where("x < y").select("token", "holders"))
+    shared = cut_lineage(dealt.join(pools, "token").distinct())  # tokens of two sets or more
+    least = cut_lineage(shared.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("left"))
+                        .where("left >= least").select("node", "least"))
+    rows = cut_lineage(_rows(documents, size))
+
+    firsts = cut_lineage(rows.where("doc_id is not null").join(least, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     if firsts.count() <= BROADCAST_ROWS:
         firsts = F.broadcast(firsts)
     sets = cut_lineage(_sets(documents, firsts, size).dropDuplicates(["node"]))
-    sets = cut_lineage(sets.join(_too_lonely(sets.withColumn("n_shingles", F.size("items")), percent), "node", "left_anti"))
-
-    tokens = cut_lineage(_tokens(sets, percent))
-    least = tokens.select("node", "least")
-    dealt = tokens.select("node", F.explode("tokens").alias("token")).repartition("token")
-    pools = (dealt.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("holders"))
-             .where("x < y").select("token", "holders"))
-    shared = cut_lineage(_promising(dealt.join(pools, "token").distinct(), least))  # tokens of two sets or more
+    sets = cut_lineage(sets.join(_too_lonely(sets, percent), "node", "left_anti"))
     if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
         sets = F.broadcast(sets)
 
+    shared = cut_lineage(shared.drop("least").join(sets.select("node"), "node", "left_semi"))
     central = shared.groupBy("node").agg(F.sum("holders").alias("weight"))
     centres = shared.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("first"))
     matrix = cut_lineage(shared.select("token", "node").join(centres, "token"))
