@@ -34,7 +34,7 @@ from epiweave.session import cut_lineage
 CROWD = 16  # groups that hold one token
 ANY = 2**62  # a bound that rules nothing out
 BROADCAST_ROWS = 500_000  # rows of two numbers
-BROADCAST_ITEMS = 6_000_000  # shingles, 8 bytes each
+BROADCAST_ITEMS = 1_000_000  # shingles, 8 bytes each; the driver builds several copies
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
