@@ -5,76 +5,93 @@ scheduling, block i of a source with weight w is released at slot (i-1)/w and du
 slot takes the released block that is due first. At every point of the mix, the number of blocks
 of a source is then within one block of its target.
 
-A schedule of a fixed number of slots repeats, so only one cycle is computed, whatever the size of
-the data. Once a source runs out, the others go on with their weights scaled up.
+Once a source runs out, the others go on with their weights scaled up; their release times and
+deadlines allow for it. All times are exact fractions, so no error adds up over a long mix.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from math import ceil
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from math import ceil, lcm
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SALT_ROWS = 1000  # rows numbered together
+RUN = 256  # blocks of a source whose slots are kept in one row
+BROADCAST_BLOCKS = 8_000_000  # at 8 bytes each
+
+
+def order(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[str]:
+    """The source of each slot, by earliest deadline among the released blocks."""
+    blocks = {s: n for s, n in blocks.items() if n > 0}
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    weight = {s: int(w * unit) for s, w in exact.items()}
+    ends = sorted(blocks, key=lambda s: Fraction(blocks[s], weight[s]))
+    done, over = dict.fromkeys(blocks, 0), dict.fromkeys(blocks, 0)
+    gone, live = [0], [sum(weight.values())]  # blocks and remaining weight after each source that runs out
+    for s in ends:
+        gone.append(gone[-1] + blocks[s])
+        live.append(live[-1] - weight[s])
+
+    def time(s: str, i: int) -> tuple[int, int]:
+        """When ``s`` should have had ``i`` blocks, rounded down and up to whole slots."""
+        k = over[s]
+        while k < len(ends) and blocks[ends[k]] * weight[s] <= i * weight[ends[k]]:
+            k += 1
+        over[s] = k
+        share = i * live[k]
+        return gone[k] + share // weight[s], gone[k] - (-share // weight[s])
+
+    waiting, ready = [(0, s) for s in blocks], []
+    heapify(waiting)
+    for slot in range(sum(blocks.values())):
+        while waiting and waiting[0][0] <= slot:
+            s = heappop(waiting)[1]
+            heappush(ready, (time(s, done[s] + 1)[1], -weight[s], s))
+        s = heappop(ready)[2]
+        yield s
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heappush(waiting, (time(s, done[s])[0], s))
+
+
+def timetable(spark: SparkSession, parts: list[tuple[dict[str, int], dict[str, float]]]) -> DataFrame:
+    """(_source, _run, _slots): the slots of the blocks of each source, ``RUN`` blocks to a row.
+
+    ``parts`` are blocks and weights of mixes that follow one another. One task deals the slots in
+    turn; it reads no documents and holds one row of each source.
+    """
+    names = ["_source", "_run", "_slots"]
 
+    def deal(batches):
+        for _ in batches:
+            slot, runs, slots = 0, defaultdict(int), defaultdict(list)
 
-def shares(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Whole slots of a cycle for each source: at least one, the largest remainders rounded up."""
-    slots = max(slots, 4 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    given = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s)):
-        if sum(given.values()) < slots:
-            given[s] += 1
-    return given
-
-
-def cycle(given: dict[str, int]) -> list[str]:
-    """The source of each slot of a cycle, by earliest deadline among the released blocks."""
-    slots, done, order = sum(given.values()), dict.fromkeys(given, 0), []
-    for slot in range(slots):
-        ready = [s for s, k in given.items() if done[s] < k and done[s] * slots <= slot * k]
-        chosen = min(ready, key=lambda s: (ceil((done[s] + 1) * slots / given[s]), -given[s], s))
-        done[chosen] += 1
-        order.append(chosen)
-    return order
-
+            def row(s: str) -> pa.RecordBatch:
+                found = pa.RecordBatch.from_arrays([pa.array([s]), pa.array([runs[s]], pa.int64()), pa.array([slots.pop(s)], pa.list_(pa.int64()))], names)
+                runs[s] += 1
+                return found
 
-def plan(blocks: dict[str, int], weights: dict[str, float], slots: int) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Where the blocks of each source go, as runs of repeated cycles.
+            for blocks, weights in parts:
+                for s in order(blocks, weights):
+                    slots[s].append(slot)
+                    slot += 1
+                    if len(slots[s]) == RUN:
+                        yield row(s)
+            for s in list(slots):
+                yield row(s)
 
-    A run is (source, first block, end block, first slot, slots in a cycle, offsets of the
-    source in a cycle). A cycle that some source cannot fill is a run of its own without the
-    missing slots; that source takes no part afterwards.
-    """
-    left, used, runs, at = dict(blocks), defaultdict(int), [], 0
-    while left := {s: n for s, n in left.items() if n > 0}:
-        order = cycle(shares({s: weights[s] for s in left}, slots))
-        times = min(left[s] // order.count(s) for s in left)
-        if not times:
-            times, room, kept = 1, dict(left), []
-            for s in order:
-                room[s] -= 1
-                if room[s] >= 0:
-                    kept.append(s)
-            order = kept
-        offsets = defaultdict(list)
-        for i, s in enumerate(order):
-            offsets[s].append(i)
-        for s, places in offsets.items():
-            n = times * len(places)
-            runs.append((s, used[s], used[s] + n, at, len(order), places))
-            used[s] += n
-            left[s] -= n
-        at += times * len(order)
-    return runs
+    return spark.range(0, 1, 1, 1).mapInArrow(deal, "_source string, _run long, _slots array<long>")
 
 
 def mix(documents: DataFrame, weights: dict[str | None, float] | None = None, block_rows: int = 100,
-        slots: int = 1000, smoothing: float = 0.5) -> DataFrame:
+        smoothing: float = 0.5) -> DataFrame:
     """Every row of ``documents`` with ``block``, ``slot`` and ``place``; sorted by slot and place
     they are the mix. ``block`` counts the blocks of the row's source, ``slot`` those of the mix.
 
@@ -83,7 +100,7 @@ def mix(documents: DataFrame, weights: dict[str | None, float] | None = None, bl
     weight comes after all others. A null source is a source of its own. Within a source,
     documents are in the order of a hash of their doc_id. No row is dropped or repeated.
 
-    The number of sources is taken to be small: their counts and schedule are held by the driver.
+    The number of sources is taken to be small: their counts are held by the driver.
     """
     documents = documents.drop("block", "slot", "place")
     spark, key = documents.sparkSession, F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
@@ -94,10 +111,8 @@ def mix(documents: DataFrame, weights: dict[str | None, float] | None = None, bl
         named = {"-" if s is None else f"={s}": w for s, w in weights.items()}
         wanted = {s: max(0.0, named.get(s, 0.0)) for s in counts}
     blocks = {s: ceil(n / block_rows) for s, n in counts.items()}
-    runs, slot = [], 0
-    for part in ({s: w for s, w in wanted.items() if w > 0}, {s: 1.0 for s, w in wanted.items() if w <= 0}):
-        runs += [(s, a, b, slot + at, n, places) for s, a, b, at, n, places in plan({s: blocks[s] for s in part}, part, slots)]
-        slot += sum(blocks[s] for s in part)
+    parts = [({s: blocks[s] for s in part}, part) for part in
+             ({s: w for s, w in wanted.items() if w > 0}, {s: 1.0 for s, w in wanted.items() if w <= 0})]
 
     salts = spark.createDataFrame([(s, ceil(n / SALT_ROWS)) for s, n in counts.items()], "_key string, _salts int")
     random = F.xxhash64("doc_id")
@@ -110,10 +125,8 @@ def mix(documents: DataFrame, weights: dict[str | None, float] | None = None, bl
     numbered = (salted.withColumn("_row", row).join(offsets, ["_key", "_salt"])
                 .withColumn("_row", F.col("_row") + F.col("_before"))
                 .withColumn("block", F.floor(F.col("_row") / block_rows)).withColumn("place", (F.col("_row") % block_rows).cast("int")))
-    table = spark.createDataFrame(runs, "_source string, _first long, _end long, _at long, _slots long, _offsets array<int>")
-    i = F.col("block") - F.col("_first")
-    cycles = F.floor(i / F.size("_offsets"))
-    where = F.element_at("_offsets", (i % F.size("_offsets") + 1).cast("int"))
-    return (numbered.join(F.broadcast(table), (F.col("_key") == F.col("_source")) & (F.col("block") >= F.col("_first")) & (F.col("block") < F.col("_end")))
-            .withColumn("slot", F.col("_at") + cycles * F.col("_slots") + where)
+    table = timetable(spark, parts)
+    table = F.broadcast(table) if sum(blocks.values()) <= BROADCAST_BLOCKS else table.hint("merge")
+    return (numbered.withColumn("_run", F.floor(F.col("block") / RUN)).withColumnRenamed("_key", "_source").join(table, ["_source", "_run"])
+            .withColumn("slot", F.element_at("_slots", (F.col("block") % RUN + 1).cast("int")))
             .select(*documents.columns, "block", "slot", "place"))
