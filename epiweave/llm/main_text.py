@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from epiweave.llm.labelled_pages import Block, labelled_pages
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr br img".split())
-SILENT = set("head script style noscript template textarea select option button svg iframe object canvas audio video math".split())
+SILENT = set("head title script style noscript template textarea select option button svg iframe object canvas audio video math".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"li": "li", "tr": "tr", "td": "td th", "th": "td th", "dt": "dt dd", "dd": "dt dd"}
 LISTS = set("ul ol dl table".split())
+IN_HEAD = set("head base basefont bgsound link meta noframes noscript script style template title".split())
 
 
 class _Blocks(HTMLParser):
@@ -48,7 +49,18 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[index:]
 
+    def end_head(self, tag: str = "") -> None:
+        """Close a head whose end tag is left out, where ``tag`` or text begins the body."""
+        inner = {"template"} if tag == "body" else {"template", "noscript", "svg"}  # these may hold other elements
+        for i, (name, _) in enumerate(self.open):
+            if name == "head":
+                if not any(below in inner for below, _ in self.open[i + 1:]):
+                    self.pop(i)
+                break
+
     def handle_starttag(self, tag, attrs):
+        if self.silent and tag not in IN_HEAD:
+            self.end_head(tag)
         if tag not in INLINE:
             self.flush()
             ends = CLOSES_ITSELF.get(tag, "").split()
@@ -79,6 +91,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.silent and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             if self.links:
