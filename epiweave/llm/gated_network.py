@@ -45,6 +45,7 @@ class Network:
         self.p = {"x": new(shape.words + shape.others, 3 * hidden), "u": new(hidden, 3 * hidden), "c": new(hidden, classes),
                   "cb": np.zeros(classes, np.float32), "w": new(shape.word_classes, hidden, shape.per_class),
                   "wb": np.zeros((shape.word_classes, shape.per_class), np.float32)}
+        self.moments, self.steps = [{k: np.zeros_like(a) for k, a in self.p.items()} for _ in "mv"], 0
         spare = shape.word_classes * shape.per_class - shape.words
         if spare:
             self.p["wb"][-1, shape.per_class - spare:] = -1e4  # places without a word
@@ -85,15 +86,16 @@ class Network:
                     grads["h"][at] += d @ self.p["w"][k].T
         return total
 
-    def train(self, stream: np.ndarray, window: int = 24, streams: int = 96, steps: int = 500, rate: float = 0.01) -> None:
+    def train(self, stream: np.ndarray, window: int = 24, streams: int = 96, steps: int | None = 500, rate: float = 0.01) -> None:
         """Truncated backpropagation through time over a long sequence of ids, cut into parallel
-        streams whose states are carried from window to window. Adam updates."""
+        streams whose states are carried from window to window. Adam updates, whose moments are
+        kept for the next call. Without ``steps``, the sequence is read once at an even rate."""
         streams = max(1, min(streams, len(stream) // (window + 1)))
-        length = len(stream) // streams
-        data = stream[: length * streams].reshape(streams, length)
-        m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in "mv")
+        length = -(-len(stream) // streams)
+        data = np.resize(stream, (streams, length))  # the last stream is filled up from the start
+        m, v = self.moments
         h, at, n = np.zeros((streams, self.hidden), np.float32), 0, self.hidden
-        for t in range(1, steps + 1):
+        for t in range(1, (steps or -(-(length - 1) // window)) + 1):
             if at + 1 >= length:
                 at, h = 0, np.zeros_like(h)
             part = data[:, at:at + window + 1]
@@ -120,12 +122,13 @@ class Network:
                 g["u"] += before.T @ d_u
                 back = d * z + d_u @ self.p["u"].T
             scale = 1 / (streams * len(states))
-            now = rate * min(1, 4 * (1 - t / (steps + 1)))
+            now = rate * min(1, 4 * (1 - t / (steps + 1))) if steps else rate
+            self.steps += 1
             for k, a in self.p.items():
                 grad = g[k] * scale
                 m[k] = 0.9 * m[k] + 0.1 * grad
                 v[k] = 0.99 * v[k] + 0.01 * grad * grad
-                a -= (now * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
+                a -= (now * (m[k] / (1 - 0.9**self.steps)) / (np.sqrt(v[k] / (1 - 0.99**self.steps)) + 1e-8)).astype(np.float32)
 
     def score(self, texts: list[np.ndarray], start: int, window: int = 32) -> np.ndarray:
         """Natural log-likelihood of whole id sequences, each read after the id ``start``.

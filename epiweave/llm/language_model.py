@@ -4,10 +4,15 @@ Word counts are taken over all training documents. The most frequent words are t
 the recurrent model; every other word belongs to one of a few classes by its ending. The model
 predicts the class of such a word, and the counts give the word within its class, so each text,
 with unseen words too, has a proper probability.
+
+The network starts from a small sample and then reads every training document once, in a few
+rounds. In a round, each task trains a copy of the network on its share of the documents, and the
+weights of all copies are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -24,6 +29,9 @@ from epiweave.session import cut_lineage
 ENDINGS = 32  # classes of words outside the vocabulary
 SHARED_WORDS = 1_000_000  # most frequent words whose counts every task holds, 16 bytes each
 CHUNK = 200  # documents read at a time
+ROUNDS = [0.01, 0.005, 0.002]  # learning rates; each round reads an equal share of the documents
+STREAMS, WINDOW = 1024, 24  # most sequences that a task trains on side by side, and words between updates
+PIECES = 16  # the weights are averaged in so many pieces
 
 
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +84,15 @@ class Model:
     class_sizes: np.ndarray
     network: Network
 
+    def sequence(self, texts: list[bytes]) -> np.ndarray:
+        """The ids of all texts in a row, each text with its end."""
+        keys, sizes = word_keys(texts)
+        ids = (keys.view(np.uint64) >> np.uint64(59)).astype(int) + self.network.shape.words
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            ids = np.where((self.keys[at] == keys) & (self.ids[at] >= 0), self.ids[at], ids)
+        return np.insert(ids, np.cumsum(sizes), self.network.shape.words + ENDINGS)
+
     def read(self, texts: list[bytes]) -> list[tuple]:
         """For each text: ids, known words, sum of log10(count + 1) of frequent words, the same of
         the vocabulary, and the keys of all other words."""
@@ -93,8 +110,8 @@ class Model:
 
 
 def train(training: DataFrame, counts: DataFrame, vocabulary: int = 3072, per_class: int = 64, texts: int = 1500) -> Model:
-    """Build the vocabulary from counts of the whole corpus and fit the network on a stable choice
-    of at most ``texts`` documents."""
+    """Build the vocabulary from counts of the whole corpus, start the network on a stable choice
+    of at most ``texts`` documents and train it on all of them."""
     levels = sorted(((r.n, r["count"]) for r in counts.groupBy("n").count().toLocalIterator()), reverse=True)
     total, least = 0, levels[0][0] + 1 if levels else 1
     for n, size in levels:
@@ -119,13 +136,66 @@ def train(training: DataFrame, counts: DataFrame, vocabulary: int = 3072, per_cl
     model = Model(keys, n, ids, sizes, Network(Shape(len(chosen), per_class, ENDINGS + 1)))
     sample = training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select("doc_id").limit(texts).distinct()
     read = [r.text.encode() for r in training.join(F.broadcast(sample), "doc_id").select("text").where("text is not null").toLocalIterator()]
-    stream = [model.read(read[i:i + CHUNK]) for i in range(0, len(read), CHUNK)]
-    if stream:
+    if read:
         start = model.network.shape.words + ENDINGS
-        model.network.train(np.concatenate([[start], *[t[0] for part in stream for t in part]]).astype(int))
+        model.network.train(np.concatenate([[start], *[model.sequence(read[i:i + CHUNK]) for i in range(0, len(read), CHUNK)]]))
+        for number, rate in enumerate(ROUNDS):
+            share = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(len(ROUNDS))) == number
+            train_round(training.where(share), model, rate)
     return model
 
 
+def train_round(documents: DataFrame, model: Model, rate: float) -> None:
+    """Train a copy of the network on each partition of ``documents`` and take the mean of the
+    copies, weighted by their numbers of words."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches):
+        m, task = shared.value, TaskContext.get().partitionId()
+        network, parts, size, total = copy.deepcopy(m.network), [], 0, 0
+        full = STREAMS * (20 * WINDOW + 1)
+        for batch in batches:
+            for i in range(0, batch.num_rows, CHUNK):
+                parts.append(m.sequence(utf8(batch.column("text").slice(i, CHUNK))))
+                size += len(parts[-1])
+                if size >= full:
+                    ids = np.concatenate(parts)
+                    network.train(ids[:full], WINDOW, STREAMS, None, rate)
+                    parts, size, total = [ids[full:]], size - full, total + full
+        if size > 1:
+            network.train(np.concatenate(parts), WINDOW, max(96, size // (20 * WINDOW)), None, rate)
+            total += size
+        if total:
+            pieces = np.array_split(np.concatenate([a.ravel() for a in network.p.values()]), PIECES)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([task] * PIECES, pa.int32()), pa.array([total] * PIECES, pa.int64()),
+                                              pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "task", "n", "weights"])
+
+    def average(batches):
+        piece, total, added = None, 0, None
+
+        def mean() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([(added / total).astype(np.float32).tobytes()], pa.binary())], ["piece", "weights"])
+
+        for batch in batches:
+            for k, n, weights in zip(*(batch.column(c).to_pylist() for c in ("piece", "n", "weights")), strict=True):
+                if k != piece:
+                    if total:
+                        yield mean()
+                    piece, total, added = k, 0, 0.0
+                total, added = total + n, added + n * np.frombuffer(weights, np.float32).astype(float)
+        if total:
+            yield mean()
+
+    copies = documents.select("text").mapInArrow(learn, "piece int, task int, n long, weights binary")
+    means = copies.repartition("piece").sortWithinPartitions("piece", "task").mapInArrow(average, "piece int, weights binary").collect()
+    if means:
+        flat, at = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(means, key=lambda r: r.piece)]), 0
+        for k, a in model.network.p.items():
+            model.network.p[k] = flat[at:at + a.size].reshape(a.shape).copy()
+            at += a.size
+    shared.unpersist()
+
+
 def score(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text), learning from rows that are not held out.
 
