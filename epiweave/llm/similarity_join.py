@@ -91,12 +91,12 @@ class Blocks:
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             content = np.add.reduceat(_mixed(s[order]), first)
             used = part[first]
+            least = min(least, len(used) - differ)  # the other set may not list its empty blocks
             empty = int(blocks) - len(used)
             if empty >= spare:  # then empty blocks may be all that two sets have in common
                 none = np.setdiff1d(np.arange(blocks, dtype=np.uint64), used)
                 used, content = np.r_[used, none], np.r_[content, np.zeros(len(none), np.uint64)]
             tokens += _mixed(_mixed(content + used) + np.uint64(end)).view(np.int64).tolist()
-            least = min(least, len(used) - differ)
         return tokens, max(1, least)
 
 
