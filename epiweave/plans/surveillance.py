@@ -76,7 +76,7 @@ def unresolved_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = rs.unresolved_terms(rs.resolve_taxon_ids(rs.search_terms(inp.agents, inp.news), inp.names))
     from epiweave.sources.sinks import write_sorted_text
 
-    write_sorted_text(missing, "term", output_dir(spark, "unresolved_terms", tables_dir))
+    write_sorted_text(missing, "term", output_dir(spark, "unresolved_terms", tables_dir), one_file=False)
     return missing
 
 
@@ -108,7 +108,7 @@ def enrich_outbreak_taxa(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = fd.disease_search_terms(inp.news).select("term").distinct()
     resolved = cut_lineage(rs.resolve_taxon_ids(terms, inp.names))
     out = output_dir(spark, "enrich_outbreak_taxa", tables_dir)
-    write_sorted_text(rs.unresolved_terms(resolved), "term", join_path(out, "unresolved"))
+    write_sorted_text(rs.unresolved_terms(resolved), "term", join_path(out, "unresolved"), one_file=False)
     records = tx.latest_taxon_records(inp.taxa)
     vertices, edges = tx.lineage_subgraph(records, resolved.filter(F.col("tax_id").isNotNull()))
     _upsert_taxa(spark, join_path(out, "graph"), vertices, edges)

@@ -62,11 +62,11 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return spark.read.parquet(path)
 
 
-def write_sorted_text(df: DataFrame, column: str, path: str) -> None:
-    """One sorted text file of the distinct values of ``column``.
+def write_sorted_text(df: DataFrame, column: str, path: str, one_file: bool = True) -> None:
+    """The distinct values of ``column`` as sorted text, in one file or in several that follow one another.
 
-    A global sort range-partitions the values; ``coalesce(1)`` after it keeps the order and
-    only concatenates already-sorted partitions into the single export file.
+    A global sort range-partitions the values; ``coalesce(1)`` after it keeps the order, but a
+    single task then sorts and writes everything, which suits small exports only.
     """
-    (df.select(F.col(column).cast("string").alias("value")).distinct()
-     .orderBy("value").coalesce(1).write.mode("overwrite").text(path))
+    values = df.select(F.col(column).cast("string").alias("value")).distinct().orderBy("value")
+    (values.coalesce(1) if one_file else values).write.mode("overwrite").text(path)

@@ -51,6 +51,17 @@ def test_sorted_text_export_is_one_sorted_file_of_distinct_values(spark, tmp_pat
         assert fh.read().splitlines() == ["Zebra", "apple", "mango", "pear"]
 
 
+def test_sorted_text_export_in_several_files(spark, tmp_path):
+    out = str(tmp_path / "terms")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sinks.write_sorted_text(spark.range(1000, 3000), "id", out, one_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    parts = [open(f, encoding="utf-8").read().splitlines() for f in sorted(glob.glob(os.path.join(out, "part-*")))]
+    assert len(parts) > 1 and sum(parts, []) == [str(i) for i in range(1000, 3000)]
+
+
 def test_materialize_builds_once_and_rebuilds_an_incomplete_result(spark, tmp_path):
     path = str(tmp_path / "cache")
     calls = []
