@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.llm import decontaminate, language_model, licences, main_text, mixing, nearest, quality, secret_index, similarity_join, toxicity
+from epiweave.llm import decontaminate, language_model, licences, main_text, mixing, nearest, quality, secret_index, similarity_join, token_files, toxicity
 from epiweave.llm.texts import fold
+from epiweave.session import store_dir
 from epiweave.sources.tables import read_table
 
 
@@ -67,3 +71,17 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in all documents, with their families."""
     return licences.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def token_index(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, end_id: int = 1) -> DataFrame:
+    """Write all documents as token files and return where each of them lies in these.
+
+    ``vocabulary`` is the path of a tokenizer file whose vocabulary drops white space. It is read here
+    and sent to the tasks. By default it is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    folder = store_dir(spark, f"token-files-{uuid.uuid4().hex}")
+    token_files.write(read_table(spark, tables_dir, "documents"), folder, text, end_id, by_word=True)
+    return token_files.read_index(spark, folder)
