@@ -14,6 +14,7 @@ A line feed ends the file. Files follow each other by partition and number.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -30,7 +31,8 @@ from epiweave.session import cut_lineage
 
 MARK = b"TOKENS01"
 FILE_TOKENS = 4 * 2**20  # a file ends with the document that reaches this many ids
-KNOWN_WORDS = 2**19  # words whose ids a task remembers at once
+KNOWN_WORDS = 2**20  # words that a worker remembers, about 200 bytes each
+SLICE = 256  # texts that are encoded together
 BROADCAST_FILES = 100_000  # one row of about 40 bytes each
 
 
@@ -94,17 +96,33 @@ class TokenFile:
             start = end
 
 
-class _WordIds(dict):
-    """Ids of single words, looked up in the tokenizer once."""
+class Encoder:
+    """Ids of texts as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    With ``by_word``, texts are split at white space and each word is encoded once and remembered.
+    """
 
-    def __missing__(self, word: bytes) -> list[int]:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return ids
+    def __init__(self, vocabulary: str, by_word: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
+        self.tokenizer, self.by_word, self.known = Tokenizer.from_str(vocabulary), by_word, {}
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if not self.by_word:
+            return self._ids(texts)
+        words = [text.split() for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        self.known.update(zip(new, self._ids(new)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
+# Tasks that follow each other in a worker share what it knows.
+_encoder = functools.lru_cache(maxsize=1)(Encoder)
 
 
 def _file(number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -117,16 +135,12 @@ def _file(number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pa.R
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, by_word: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    words = _WordIds(tokenizer)
+    encoder, end = _encoder(vocabulary, by_word), np.array([end_id], "<u4").tobytes()
     number, doc_ids, ids, size = 0, [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-            if by_word:
-                found = chain.from_iterable(map(words.__getitem__, text.split()))
-            else:
-                found = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-            ids.append(np.fromiter(chain(found, [end_id]), np.uint32))
+    slices = (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
+    for part in slices:
+        for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(utf8(part.column("text")))):
+            ids.append(np.frombuffer(found + end, "<u4"))
             doc_ids.append(doc_id)
             size += len(ids[-1])
             if size >= FILE_TOKENS:
