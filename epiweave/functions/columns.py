@@ -33,6 +33,16 @@ def strip(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), _STRIP_RE, "")
 
 
+def trim_space(col: Column | str) -> Column:
+    """Remove leading and trailing Unicode white space, and nothing else."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+
+
+def fold_name(col: Column | str) -> Column:
+    """A name for comparison: lower case, no outer white space, one space for each inner run of it."""
+    return F.trim(F.regexp_replace(F.lower(_c(col)), r"(?U)\s+", " "))
+
+
 def clean_name(col: Column | str) -> Column:
     """Collapse runs of spaces to one space, then delete newlines; no strip."""
     return F.regexp_replace(F.regexp_replace(_c(col), " {2,}", " "), "\n", "")

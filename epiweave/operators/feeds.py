@@ -219,15 +219,24 @@ def influenza_subtypes(news: DataFrame, level1: str = "Influenza A") -> DataFram
     )
 
 
+def _level(c: str) -> Column:
+    return F.when(F.col(c).isNull() | (F.col(c) == "NA"), F.lit("")).otherwise(F.col(c))
+
+
+def search_term(level1: Column, level2: Column) -> Column:
+    """The two disease levels joined by a space, or the first one alone."""
+    return F.when(level2 != "", F.concat_ws(" ", level1, level2)).otherwise(level1)
+
+
+def line_term() -> Column:
+    """The search term of a bulletin line."""
+    return search_term(_level("disease_level1"), _level("disease_level2"))
+
+
 def disease_search_terms(news: DataFrame) -> DataFrame:
     """Distinct (level 1, level 2) of the bulletins, joined by a space into a search term."""
-    def blank_na(c: str) -> Column:
-        return F.when(F.col(c).isNull() | (F.col(c) == "NA"), F.lit("")).otherwise(F.col(c))
-
-    pairs = news.select(blank_na("disease_level1").alias("level1"),
-                        blank_na("disease_level2").alias("level2")).distinct()
-    term = F.when(F.col("level2") != "", F.concat_ws(" ", "level1", "level2")).otherwise(F.col("level1"))
-    return pairs.select("level1", "level2", term.alias("term"))
+    pairs = news.select(_level("disease_level1").alias("level1"), _level("disease_level2").alias("level2")).distinct()
+    return pairs.select("level1", "level2", search_term(F.col("level1"), F.col("level2")).alias("term"))
 
 
 BULLETIN_COPY_COLUMNS = [c for c in OUTBREAK_FEED_SCHEMA.fieldNames() if c != "source_row"]

@@ -160,3 +160,76 @@ def positivity_delta(reports: DataFrame, country: str, origin: str, first: int,
     return cover.join(base, ["country", "grid_date"]).select(
         "grid_date", "report_id", F.col("ratio").alias("current"), "baseline",
         (F.col("ratio") - F.col("baseline")).alias("delta"))
+
+
+def season_pairs(points: DataFrame, history: DataFrame, date: str, years: int,
+                 half_width: int = BAND_HALF_WIDTH) -> DataFrame:
+    """Every pair of a point and a row of the same country's history from the same season of earlier years.
+
+    ``points`` has country and ``date``, ``history`` has country and start. A pair's start lies
+    strictly within ``half_width`` days of the date shifted back 1 to ``years`` years. The dates come
+    from the data, so the range can't be laid out beforehand: both sides are put into slots of
+    ``half_width`` days, joined on country and slot, and compared within it. A season touches at most
+    three slots.
+    """
+    def slot(day):
+        return F.floor(F.unix_date(day) / half_width)
+
+    seasons = (
+        points.withColumn("_years", F.explode(F.sequence(F.lit(1), F.lit(years))))
+        .withColumn("_anchor", F.add_months(date, -12 * F.col("_years"))).drop("_years")
+        .withColumn("_slot", F.explode(F.sequence(slot(F.date_sub("_anchor", half_width - 1)),
+                                                  slot(F.date_add("_anchor", half_width - 1)))))
+    )
+    near = F.abs(F.datediff("start", "_anchor")) < half_width
+    return seasons.join(history.withColumn("_slot", slot(F.col("start"))), ["country", "_slot"]).filter(near).drop(
+        "_slot", "_anchor")
+
+
+def zscores_at(points: DataFrame, reports: DataFrame, years: int) -> DataFrame:
+    """How unusual each country's positives were at given dates: (country, date) with its figures.
+
+    For each point: ``baseline_reports`` and ``covering_reports`` count the reports of the same season of
+    earlier years and those whose week contains the date; ``devs`` is the mean z-score of the latter.
+    Points without reports have zero counts and null devs.
+
+    Reports are first summed per country and day. Sums of counts and of their squares are exact
+    integers, so mean and deviation follow from them, and a country with very many reports costs no more.
+    """
+    points = points.select("country", "date").distinct()
+    value = F.col("positive").cast("decimal(19,0)")
+    days = reports.groupBy("country", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.count("positive").alias("known"),
+        F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+    base = season_pairs(points, days, "date", years).groupBy("country", "date").agg(
+        F.sum("n").alias("baseline_reports"), F.sum("known").alias("known"), F.sum("sum").alias("sum"), F.sum("squares").alias("squares"))
+    n, total = F.col("known").cast("decimal(19,0)"), F.col("sum").cast("decimal(19,0)")
+    spread = (n * F.col("squares").cast("decimal(28,0)") - total * total).cast("double")
+    base = base.select("country", "date", "baseline_reports", (F.col("sum").cast("double") / F.col("known")).alias("mean"),
+                       F.when(F.col("known") > 1, F.sqrt(spread / (F.col("known") * (F.col("known") - 1)))).alias("sd"))
+    week = F.sequence(F.date_sub("date", REPORT_DURATION_DAYS - 1), F.date_sub("date", 1))
+    cover = (points.withColumn("start", F.explode(week)).join(days, ["country", "start"]).groupBy("country", "date")
+             .agg(F.sum("n").alias("covering_reports"), (F.sum("sum").cast("double") / F.sum("known")).alias("observed")))
+    return (
+        points.join(base, ["country", "date"], "left").join(cover, ["country", "date"], "left")
+        .select("country", "date", F.coalesce("baseline_reports", F.lit(0)).alias("baseline_reports"),
+                F.coalesce("covering_reports", F.lit(0)).alias("covering_reports"),
+                zscore(F.col("observed"), F.col("mean"), F.col("sd")).alias("devs"))
+    )
+
+
+def positivity_anomalies(weeks: DataFrame, history: DataFrame, years: int = 20) -> DataFrame:
+    """Seasonal z-score of the positivity of ``weeks`` (country, week_start, positivity).
+
+    ``history`` holds the weeks to compare with, in the same form. Returns ``weeks`` with baseline_weeks,
+    baseline (their mean, or null) and devs, which is null without a positivity, with fewer than two
+    baseline weeks, and when these are all equal.
+    """
+    known = history.filter("positivity is not null").select("country", F.col("week_start").alias("start"), F.col("positivity").alias("value"))
+    base = season_pairs(weeks.select("country", "week_start"), known, "week_start", years).groupBy("country", "week_start").agg(
+        F.count("value").alias("baseline_weeks"), F.avg("value").alias("baseline"), F.stddev_samp("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"))
+    score = F.when(F.col("varies"), (F.col("positivity") - F.col("baseline")) / F.col("sd"))
+    return weeks.join(base, ["country", "week_start"], "left").select(
+        "country", "week_start", "positivity", F.coalesce("baseline_weeks", F.lit(0)).alias("baseline_weeks"),
+        "baseline", score.alias("devs"))

@@ -48,17 +48,19 @@ def flu_report_nodes(lines: DataFrame) -> DataFrame:
         parse_count("total_positive").alias("positive"), parse_count("total_negative").alias("negative"))
 
 
-def detection_edges(lines: DataFrame, agent_map: DataFrame) -> DataFrame:
+def detection_edges(lines: DataFrame, agent_map: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Report DETECTED taxon per mapped column whose text is neither blank nor '0'.
 
+    ``keep`` names further columns of the lines to carry along.
+
     Columns sharing a taxon give parallel edges, not a sum.  The map has at most one row
     per detection column, so it is broadcast.
     """
     cols = [c for c in FLU_DETECTION_COLUMNS if c in lines.columns]
-    long = lines.unpivot("row_ordinal", cols, "feed_column", "value")
+    long = lines.unpivot(["row_ordinal", *(keep or [])], cols, "feed_column", "value")
     return (
         long.filter(~F.coalesce(F.col("value"), F.lit("")).isin("", "0"))
         .join(F.broadcast(agent_map.select("feed_column", "tax_id")), "feed_column")
-        .select("row_ordinal", "feed_column", "tax_id",
+        .select("row_ordinal", *(keep or []), "feed_column", "tax_id",
                 F.when(F.col("value").rlike(r"^[0-9]+$"), F.col("value").try_cast("bigint")).alias("count"))
     )

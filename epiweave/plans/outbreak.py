@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import parse_bulletin_date, strip
+from epiweave.operators import episodes as ep
 from epiweave.operators import feeds as fd
 from epiweave.operators import outbreak_graph as og
 from epiweave.operators import traverse as tv
 from epiweave.operators.feeds import with_row_ordinal
 from epiweave.operators.resolve import reconcile_vocabularies as _reconcile
 from epiweave.plans.common import Inputs, graph_counts, join_path, outbreak_graph, output_dir
-from epiweave.sources.sinks import read_graph, write_graph, write_sorted_text, write_table
+from epiweave.sources.graph_store import read_graph, write_graph
+from epiweave.sources.sinks import write_sorted_text, write_table
 
 INFLUENZA = "Influenza"
 
@@ -104,6 +106,12 @@ def outbreak_country_year_summary(spark: SparkSession, tables_dir: str) -> DataF
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
 
 
+def outbreak_episodes(spark: SparkSession, tables_dir: str, max_gap_days: int = 90) -> DataFrame:
+    """Outbreaks of a disease in a country, each with its span, bulletins and largest figures."""
+    inp = Inputs(spark, tables_dir)
+    return ep.outbreak_episodes(inp.news, inp.lookup, max_gap_days)
+
+
 def territory_lookup_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed territories and bulletin codes that match no lookup entry, with line counts."""
     inp = Inputs(spark, tables_dir)
@@ -250,7 +258,9 @@ def parent_taxa(spark: SparkSession, tables_dir: str, names: list[str] | None =
 def ancestor_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every incoming path from each serotype to a Family vertex, any edge type."""
     g = _graph(spark, tables_dir)
-    paths = tv.expand(g, g.nodes("Serotype"), direction="in", min_hops=1, until_empty=True)
+    # Only vertices below a family can lead up to one: mark them first, and walk through no others.
+    below = tv.reachable(g, g.nodes("Family"), "out")
+    paths = tv.expand(tv.subgraph(g, below), g.nodes("Serotype"), direction="in", min_hops=1, until_empty=True)
     fam = g.nodes("Family").select(F.col("id").alias("node"))
     return (
         paths.join(fam, "node", "left_semi")
@@ -471,3 +481,27 @@ SELECT source_row, don_id, {_BULLETIN_DATE_SQL} AS report_date, country,
   CASE WHEN regexp_full_match(replace(cases_confirmed, ',', ''), '[0-9]+') THEN CAST(replace(cases_confirmed, ',', '') AS BIGINT) END AS cases_confirmed
 FROM outbreak_news WHERE {_BULLETIN_DATE_SQL} IS NOT NULL
 """
+
+# White space as Unicode defines it; names are compared folded.
+_SPACE = "[\\s\x0b\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+FOLDED_SQL = "trim(regexp_replace(lower({c}), '" + _SPACE + "+', ' ', 'g'))"
+TRIMMED_SQL = "regexp_replace({c}, '^" + _SPACE + "+|" + _SPACE + "+$', '', 'g')"
+
+LINE_TERMS_SQL = """
+SELECT *, CASE WHEN l2 <> '' THEN l1 || ' ' || l2 ELSE l1 END AS term FROM (
+  SELECT *, CASE WHEN disease_level1 IS NULL OR disease_level1 = 'NA' THEN '' ELSE disease_level1 END AS l1,
+         CASE WHEN disease_level2 IS NULL OR disease_level2 = 'NA' THEN '' ELSE disease_level2 END AS l2 FROM outbreak_news)
+"""
+
+OUTBREAK_EPISODES_SQL = f"""
+WITH l AS (SELECT {FOLDED_SQL.format(c='term')} AS disease, iso3, {_BULLETIN_DATE_SQL} AS date, n.don_id,
+                  CASE WHEN regexp_full_match(replace(n.cases_total, ',', ''), '[0-9]+') THEN CAST(replace(n.cases_total, ',', '') AS BIGINT) END AS cases,
+                  CASE WHEN regexp_full_match(replace(n.deaths, ',', ''), '[0-9]+') THEN CAST(replace(n.deaths, ',', '') AS BIGINT) END AS deaths
+           FROM (SELECT *, CASE WHEN country = 'Global' THEN 'GLB' ELSE iso END AS iso3 FROM ({LINE_TERMS_SQL})) n
+           WHERE iso3 IN (SELECT iso3 FROM ({CLEAN_COUNTRIES_SQL}))),
+s AS (SELECT *, coalesce(date - lag(date) OVER w > 90, true) AS starts FROM l WHERE disease <> '' AND date IS NOT NULL
+      WINDOW w AS (PARTITION BY disease, iso3 ORDER BY date)),
+g AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY disease, iso3 ORDER BY date ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+SELECT disease, iso3, min(date) AS first_date, max(date) AS last_date, count(DISTINCT don_id) AS reports,
+       max(cases) AS cases, max(deaths) AS deaths FROM g GROUP BY disease, iso3, episode
+"""

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import parse_count, parse_iso_date
+from epiweave.functions.columns import parse_bulletin_date, parse_count, parse_iso_date, trim_space
 from epiweave.operators import feeds as fd
+from epiweave.operators import outbreak_graph as og
 from epiweave.operators import panel as pn
 from epiweave.operators import seasonal as ss
 from epiweave.plans.common import Inputs, join_path, most_reported_territory, output_dir
 from epiweave.sources.sinks import materialize, write_table
-from epiweave.sources.tables import FLU_DETECTION_COLUMNS
+from epiweave.sources.tables import FLU_DETECTION_COLUMNS, table_path
 
 # Parameter sets of the charts: (origin, first week, last week, baseline years).
 LINE_CHART = ("2017-01-01", 1, 155, 20)
@@ -76,6 +77,20 @@ def positivity_delta_report(spark: SparkSession, tables_dir: str, country: str |
     return ss.positivity_delta(scored_reports(inp, *params), country, *params)
 
 
+def influenza_bulletin_lab_anomalies(spark: SparkSession, tables_dir: str, years: int = 20) -> DataFrame:
+    """How unusual a country's laboratory positives were when a bulletin announced influenza there."""
+    inp = Inputs(spark, tables_dir)
+    countries = og.country_nodes(inp.lookup).filter(F.col("iso3") != og.GLOBAL_CODE).select(F.col("iso3").alias("code"), F.col("name").alias("country"))
+    bulletins = (og.outbreak_country_code(inp.news.filter(F.col("disease_level1") == "Influenza A"))
+                 .select("don_id", "code", parse_bulletin_date("report_date").alias("date"))
+                 .filter("date is not null").distinct().join(F.broadcast(countries), "code"))
+    reports = fd.typed_flu_reports(inp.flu, SCORED_COLUMNS).filter(F.col("start").isNotNull()).withColumn(
+        "country", trim_space("country"))
+    return bulletins.join(ss.zscores_at(bulletins, reports, years), ["country", "date"]).select(
+        "don_id", F.col("code").alias("iso3"), F.col("date").alias("report_date"), "country",
+        "baseline_reports", "covering_reports", "devs")
+
+
 def complete_series(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
     return pn.complete_series(seasonal_zscores(spark, tables_dir, params))
 
@@ -119,7 +134,8 @@ def country_facet_deviations(spark: SparkSession, tables_dir: str, params=FACET_
     excluded = [] if excluded is None else excluded
     path = output_dir(spark, "country_facet_deviations", tables_dir, _param_tag(params, excluded))
     return materialize(spark, path,
-                       lambda: deviation_series(seasonal_zscores(spark, tables_dir, params), excluded))
+                       lambda: deviation_series(seasonal_zscores(spark, tables_dir, params), excluded),
+                       inputs=[table_path(tables_dir, "flu_reports")])
 
 
 def zone_weekly_totals(spark: SparkSession, tables_dir: str, params=LINE_CHART) -> DataFrame:
@@ -349,3 +365,28 @@ AGENT_SEASONAL_ZSCORES_SQL = f"""
 SELECT split_part(country, chr(1), 1) AS country, split_part(country, chr(1), 2) AS feed_column, start_date, devs
 FROM ({_zscores_sql(*LINE_CHART, reports=_agent_counts_sql())})
 """
+
+
+def _bulletin_anomalies_sql() -> str:
+    from epiweave.plans.outbreak import _BULLETIN_DATE_SQL, COUNTRY_NODES_SQL, OUTBREAK_EDGES_SQL, TRIMMED_SQL
+    from epiweave.plans.surveillance import TYPED_FLU_REPORTS_SQL
+
+    return f"""
+WITH b AS (SELECT DISTINCT n.don_id, e.iso3, {_BULLETIN_DATE_SQL} AS report_date, c.name AS country
+           FROM outbreak_news n JOIN ({OUTBREAK_EDGES_SQL}) e ON e.source_row = n.source_row
+           JOIN ({COUNTRY_NODES_SQL}) c ON c.iso3 = e.iso3
+           WHERE n.disease_level1 = 'Influenza A' AND e.iso3 <> 'GLB' AND ({_BULLETIN_DATE_SQL}) IS NOT NULL),
+r AS (SELECT {TRIMMED_SQL.format(c='country')} AS country, start, positive FROM ({TYPED_FLU_REPORTS_SQL}) WHERE start IS NOT NULL),
+p AS (SELECT DISTINCT country, report_date FROM b),
+a AS (SELECT country, report_date, CAST(report_date - to_years(CAST(y AS INTEGER)) AS DATE) AS anchor FROM p, range(1, 21) s(y)),
+base AS (SELECT a.country, a.report_date, count(*) AS n, avg(positive) AS mean, stddev_samp(positive) AS sd
+         FROM a JOIN r ON r.country = a.country AND r.start > a.anchor - 15 AND r.start < a.anchor + 15 GROUP BY ALL),
+cover AS (SELECT p.country, p.report_date, count(*) AS n, avg(CASE WHEN sd <> 0 THEN (positive - mean) / sd END) AS devs
+          FROM p JOIN r ON r.country = p.country AND r.start < p.report_date AND p.report_date < r.start + 7
+          LEFT JOIN base ON base.country = p.country AND base.report_date = p.report_date GROUP BY ALL)
+SELECT b.*, coalesce(base.n, 0) AS baseline_reports, coalesce(cover.n, 0) AS covering_reports, cover.devs
+FROM b LEFT JOIN base USING (country, report_date) LEFT JOIN cover USING (country, report_date)
+"""
+
+
+INFLUENZA_BULLETIN_LAB_ANOMALIES_SQL = _bulletin_anomalies_sql()

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweave.functions.columns import parse_count, parse_iso_date, vertex_id
+from epiweave.functions.columns import fold_name, parse_count, parse_iso_date, vertex_id
+from epiweave.operators import episodes as ep
+from epiweave.operators import evidence as ev
 from epiweave.operators import feeds as fd
 from epiweave.operators import resolve as rs
 from epiweave.operators import surveillance_graph as sg
 from epiweave.operators import taxa as tx
 from epiweave.operators.seasonal import positivity
 from epiweave.plans.common import Inputs, graph_counts, join_path, output_dir
+from epiweave.plans.outbreak import FOLDED_SQL, LINE_TERMS_SQL, TRIMMED_SQL
 from epiweave.session import cut_lineage
-from epiweave.sources.sinks import read_graph, write_graph, write_table
+from epiweave.sources.graph_store import read_graph, upsert_graph, write_graph
+from epiweave.sources.sinks import write_table
 from epiweave.sources.tables import FLU_DETECTION_COLUMNS
 
 
@@ -96,7 +100,7 @@ def load_agent_taxa(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices of the taxa used by detection columns and their ancestors, upserted."""
     inp = Inputs(spark, tables_dir)
     vertices, edges = _agent_lineages(inp)
-    _upsert_taxa(spark, output_dir(spark, "surveillance_taxa", tables_dir), vertices, edges)
+    upsert_graph(*_taxon_graph(vertices, edges), output_dir(spark, "surveillance_graph", tables_dir))
     return vertices.select("tax_id", "name", "label")
 
 
@@ -106,37 +110,61 @@ def enrich_outbreak_taxa(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     inp = Inputs(spark, tables_dir)
     terms = fd.disease_search_terms(inp.news).select("term").distinct()
-    resolved = cut_lineage(rs.resolve_taxon_ids(terms, inp.names))
+    resolved = cut_lineage(rs.resolve_taxon_ids(terms, _all_names(inp), fold_name))
     out = output_dir(spark, "enrich_outbreak_taxa", tables_dir)
     write_sorted_text(rs.unresolved_terms(resolved), "term", join_path(out, "unresolved"), one_file=False)
     records = tx.latest_taxon_records(inp.taxa)
     vertices, edges = tx.lineage_subgraph(records, resolved.filter(F.col("tax_id").isNotNull()))
-    _upsert_taxa(spark, join_path(out, "graph"), vertices, edges)
+    upsert_graph(*_taxon_graph(vertices, edges), output_dir(spark, "outbreak_graph", tables_dir))
     return vertices.select("tax_id", "name", "label")
 
 
-def _upsert_taxa(spark: SparkSession, path: str, vertices: DataFrame, edges: DataFrame) -> None:
-    """Insert absent taxon vertices and lineage edges into the graph stored at ``path``."""
-    from epiweave.sources.sinks import path_exists
+def _all_names(inp: Inputs) -> DataFrame:
+    """The names that bulletins may use for a taxon: scientific and common ones."""
+    return rs.name_index(inp.names, inp.table("taxon_common_names"))
 
-    vpath, epath = join_path(path, "vertices"), join_path(path, "edges")
-    v = vertices.select("tax_id", "name", "rank", "label")
-    e = edges.select("parent_id", "child_id")
-    if path_exists(spark, join_path(vpath, "_SUCCESS")):
-        v = tx.merge_vertices(spark.read.parquet(vpath), v)
-        e = tx.merge_edges(spark.read.parquet(epath), e, ["parent_id", "child_id"])
-        v, e = cut_lineage(v), cut_lineage(e)
-    write_table(v, vpath)
-    write_table(e, epath)
+
+def _taxon_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Taxon vertices and lineage edges in the form of the stored graphs."""
+    return (
+        vertices.select(vertex_id("Taxon", "tax_id").alias("id"), F.lit("Taxon").alias("label"), "name", "rank"),
+        edges.select(vertex_id("Taxon", "parent_id").alias("src"), vertex_id("Taxon", "child_id").alias("dst"),
+                     F.lit("CONTAINS").alias("type"), F.lit(1).cast("bigint").alias("edges")))
+
+
+def outbreak_report_taxon_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report MENTIONS taxon edges, added to the stored outbreak graph with the taxa and their lineages."""
+    inp = Inputs(spark, tables_dir)
+    mentions = cut_lineage(rs.report_taxon_mentions(inp.news, _all_names(inp), inp.taxa))
+    vertices, edges = _taxon_graph(*tx.lineage_subgraph(tx.latest_taxon_records(inp.taxa), mentions))
+    reports = mentions.select(vertex_id("DON", "don_id").alias("id"), F.lit("DON").alias("label"), F.col("don_id").alias("name"))
+    mentioned = mentions.select(vertex_id("DON", "don_id").alias("src"), vertex_id("Taxon", "tax_id").alias("dst"),
+                                F.lit("MENTIONS").alias("type"), F.lit(1).cast("bigint").alias("edges"), "term")
+    upsert_graph(vertices.unionByName(reports, allowMissingColumns=True), edges.unionByName(mentioned, allowMissingColumns=True),
+                 output_dir(spark, "outbreak_graph", tables_dir), edge_key=("src", "dst", "type", "term"))
+    return mentions
+
+
+def taxon_evidence_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laboratory detections and bulletins per taxon and year, each counted for all taxa above it too."""
+    inp = Inputs(spark, tables_dir)
+    amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
+    mentions = rs.report_taxon_mentions(inp.news, _all_names(inp), inp.taxa)
+    return ev.taxon_evidence_by_year(ev.yearly_detections(inp.flu, amap), ev.yearly_mentions(inp.news, mentions),
+                                     tx.latest_taxon_records(inp.taxa))
+
+
+def territory_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods without any laboratory report, per territory that had begun to report."""
+    return ep.reporting_gaps(fd.typed_flu_reports(Inputs(spark, tables_dir).flu, ["report_id", "country", "start"]))
 
 
 def ingest_flu_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed into the surveillance graph, store it, and count what was stored."""
     inp = Inputs(spark, tables_dir)
-    feed = inp.flu
-    lines = cut_lineage(fd.retained_with_ordinal(feed))
-    zones = sg.transmission_zone_nodes(feed)
-    countries = sg.country_zone_edges(feed)
+    lines = cut_lineage(fd.retained_with_ordinal(inp.flu))
+    zones = sg.transmission_zone_nodes(lines)
+    countries = sg.country_zone_edges(lines)
     reports = sg.flu_report_nodes(lines)
     amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
     detections = sg.detection_edges(lines, amap)
@@ -339,15 +367,56 @@ SELECT tax_id, name, label FROM ({TAXON_NODES_SQL}) WHERE tax_id IN (SELECT tax_
 LOAD_AGENT_TAXA_SQL = _lineage_vertices_sql(f"SELECT tax_id FROM ({AGENT_TAXON_MAP_SQL})")
 
 
-def _enrich_sql() -> str:
-    from epiweave.plans.outbreak import DISEASE_SEARCH_TERMS_SQL
+TERM_TAXA_SQL = f"""
+SELECT t.term, arg_min(n.tax_id, (n.priority, CAST(n.tax_id AS DECIMAL(38,0)))) AS tax_id
+FROM (SELECT DISTINCT term, {FOLDED_SQL.format(c='term')} AS k FROM ({LINE_TERMS_SQL})) t
+JOIN (SELECT {FOLDED_SQL.format(c='name')} AS k, tax_id, priority FROM (
+        SELECT name, tax_id, priority FROM taxon_names UNION ALL SELECT name, tax_id, priority FROM taxon_common_names)) n
+  ON n.k = t.k AND t.k <> '' GROUP BY t.term
+"""
 
-    return _lineage_vertices_sql(
-        f"SELECT r.tax_id FROM ({RESOLVE_TAXON_IDS_SQL}) r "
-        f"WHERE r.term IN (SELECT term FROM ({DISEASE_SEARCH_TERMS_SQL})) AND r.tax_id IS NOT NULL")
+ENRICH_OUTBREAK_TAXA_SQL = _lineage_vertices_sql(f"SELECT tax_id FROM ({TERM_TAXA_SQL})")
 
+OUTBREAK_REPORT_TAXON_MENTIONS_SQL = f"""
+SELECT DISTINCT l.don_id, l.term, t.tax_id FROM ({LINE_TERMS_SQL}) l JOIN ({TERM_TAXA_SQL}) t ON t.term = l.term
+WHERE t.tax_id IN (SELECT tax_id FROM taxa)
+"""
 
-ENRICH_OUTBREAK_TAXA_SQL = _enrich_sql()
+
+def _evidence_sql() -> str:
+    from epiweave.plans.outbreak import _BULLETIN_DATE_SQL
+    from epiweave.plans.taxonomy import _LATEST_ROWS_SQL, TAXON_NODES_SQL
+
+    return f"""
+WITH rec AS ({_LATEST_ROWS_SQL}),
+above AS (SELECT tax_id, tax_id AS up FROM rec
+          UNION SELECT tax_id, u.e.tax_id FROM rec, unnest(rec.lineage_ex) u(e) WHERE u.e.tax_id IS NOT NULL),
+det AS (SELECT d.tax_id, year({_DATE_SQL}) AS year, d.count AS detections, NULL AS don_id
+        FROM ({DETECTION_EDGES_SQL}) d JOIN ({FLU_ROW_ORDINAL_SQL}) o ON o.ordinal = d.row_ordinal
+        JOIN {RETAINED_LINES_SQL} l ON l.feed_row = o.feed_row),
+news AS (SELECT don_id, {_BULLETIN_DATE_SQL} AS day FROM (
+           SELECT don_id, first(report_date ORDER BY source_row) AS report_date FROM outbreak_news GROUP BY don_id)),
+ment AS (SELECT m.tax_id, year(n.day) AS year, NULL AS detections, m.don_id
+         FROM ({OUTBREAK_REPORT_TAXON_MENTIONS_SQL}) m JOIN news n ON n.don_id = m.don_id),
+facts AS (SELECT * FROM det UNION ALL SELECT * FROM ment)
+SELECT a.up AS tax_id, CAST(f.year AS INTEGER) AS year, max(n.name) AS name,
+       CAST(coalesce(sum(f.detections), 0) AS BIGINT) AS detections, count(DISTINCT f.don_id) AS bulletins
+FROM facts f JOIN above a ON a.tax_id = f.tax_id JOIN ({TAXON_NODES_SQL}) n ON n.tax_id = a.up
+WHERE f.year IS NOT NULL GROUP BY a.up, f.year
+"""
+
+
+TAXON_EVIDENCE_BY_YEAR_SQL = _evidence_sql()
+
+TERRITORY_REPORTING_GAPS_SQL = f"""
+WITH r AS (SELECT DISTINCT {TRIMMED_SQL.format(c='country')} AS country, start FROM ({TYPED_FLU_REPORTS_SQL}) WHERE start IS NOT NULL),
+l AS (SELECT max(start) + 6 AS day FROM r),
+days AS (SELECT country, CAST(unnest(generate_series(min(start), (SELECT day FROM l), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY country),
+open AS (SELECT country, day, day - CAST(row_number() OVER (PARTITION BY country ORDER BY day) AS INTEGER) AS run FROM days d
+         WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.country = d.country AND d.day BETWEEN r.start AND r.start + 6))
+SELECT country, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS days, max(day) = (SELECT day FROM l) AS ongoing
+FROM open GROUP BY country, run
+"""
 
 
 def _ingest_counts_sql() -> str:

@@ -1,7 +1,8 @@
-"""Sinks: stored graph tables, result caches and sorted text exports."""
+"""Sinks: tables, result caches and sorted text exports."""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Callable
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -17,7 +18,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -30,36 +31,32 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def write_graph(vertices: DataFrame, edges: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a property graph: vertices partitioned by label, edges by type.
-
-    Partitioning by label and type lets a later scan of one label or edge type prune every
-    other partition at planning time.
-    """
-    write_table(vertices, posixpath.join(path, "vertices"), ["label"], mode)
-    write_table(edges, posixpath.join(path, "edges"), ["type"], mode)
-
-
-def read_graph(spark: SparkSession, path: str, vertex_schema=None, edge_schema=None) -> tuple[DataFrame, DataFrame]:
-    """Read a stored graph; with the schemas it was written with, an empty graph reads too
-    (a partitioned write of no rows leaves no file to take the schema from)."""
-
-    def read(name, schema):
-        r = spark.read if schema is None else spark.read.schema(schema)
-        return r.parquet(posixpath.join(path, name))
-
-    return read("vertices", vertex_schema), read("edges", edge_schema)
+def input_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Every file below the given paths with its size and time of change, in order."""
+    found = []
+    for path in paths:
+        fs, root = hadoop_path(spark, path)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Return the result stored at ``path`` if it was written completely, else build it.
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], inputs: list[str]) -> DataFrame:
+    """Return the result stored below ``path`` for the present state of its inputs, else build it.
 
-    Completeness is the ``_SUCCESS`` marker that the Parquet committer writes last, so a
-    half-written cache from an interrupted job is rebuilt, not trusted.
+    Each result lies in a folder named after a digest of the list of input files, with their
+    sizes and times, and the list is stored beside it. So new or changed files under the same path lead
+    to a new result. A result counts as complete by its ``_SUCCESS`` marker, which the Parquet
+    committer writes last: one half-written by an interrupted job is rebuilt, not trusted.
     """
-    if not path_exists(spark, posixpath.join(path, "_SUCCESS")):
-        write_table(build(), path)
-    return spark.read.parquet(path)
+    files = input_files(spark, inputs)
+    folder = posixpath.join(path, hashlib.sha256("\n".join(files).encode()).hexdigest()[:16])
+    if not path_exists(spark, posixpath.join(folder, "result", "_SUCCESS")):
+        write_table(spark.createDataFrame([(f,) for f in files], "file string"), posixpath.join(folder, "inputs"))
+        write_table(build(), posixpath.join(folder, "result"))
+    return spark.read.parquet(posixpath.join(folder, "result"))
 
 
 def write_sorted_text(df: DataFrame, column: str, path: str, one_file: bool = True) -> None:

@@ -139,6 +139,48 @@ def weekly_positivity(spark: SparkSession, source: DataFrame, log: str, checkpoi
                       F.when(F.col("processed") != 0, F.col("positive") / F.col("processed")).alias("positivity"))
 
 
+def _positivity_weeks(totals: DataFrame) -> DataFrame:
+    return totals.select("country", "week_start",
+                         F.when(F.col("processed") != 0, F.col("positive") / F.col("processed")).alias("positivity"))
+
+
+ANOMALY_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("week_start", T.DateType()),
+    T.StructField("positivity", T.DoubleType()), T.StructField("baseline_weeks", T.LongType()),
+    T.StructField("baseline", T.DoubleType()), T.StructField("devs", T.DoubleType())])
+
+
+def weekly_positivity_anomalies(spark: SparkSession, source: DataFrame, path: str, checkpoint: str,
+                                years: int = 20) -> DataFrame:
+    """Keep the seasonal z-score of each country's weekly positivity up to date as lines arrive.
+
+    The checkpoint holds the running totals per country and week. A batch that changes weeks logs
+    their new totals, looks up which weeks they count for (their own, and the same season of later
+    years), scores only these, and logs the scores. A repeated batch overwrites its own entries, so a
+    restart counts nothing twice. The totals have a row per country and week, however many lines arrive.
+    """
+    from epiweave.operators.seasonal import positivity_anomalies, season_pairs
+
+    _use_rocksdb(spark)
+    agg = weekly_totals_stream(source)
+    totals, scores = posixpath.join(path, "totals"), posixpath.join(path, "scores")
+    log_totals, log_scores = _batch_log_writer(totals), _batch_log_writer(scores)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        log_totals(batch, batch_id)
+        changed = spark.read.schema(agg.schema).parquet(posixpath.join(totals, f"batch_id={batch_id}")).select("country", "week_start")
+        if changed.isEmpty():
+            return
+        weeks = cut_lineage(_positivity_weeks(latest_versions(spark, totals, ["country", "week_start"], agg.schema)))
+        touched = weeks.select("country", "week_start").join(changed.select("country").distinct(), "country", "left_semi")
+        later = season_pairs(touched, changed.withColumnRenamed("week_start", "start"), "week_start", years)
+        revised = weeks.join(later.select("country", "week_start").unionByName(changed), ["country", "week_start"], "left_semi")
+        log_scores(positivity_anomalies(revised, weeks, years), batch_id)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(score), checkpoint)
+    return latest_versions(spark, scores, ["country", "week_start"], ANOMALY_SCHEMA)
+
+
 # ----------------------------------------------------------------- bulletin feed
 
 _DEDUP_OUTPUT = ["don_id", "country", "iso", "disease_level1", "disease_level2", "report_date"]
@@ -238,6 +280,13 @@ def weekly_positivity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_positivity(spark, src, sink, ckpt)
 
 
+def weekly_positivity_anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each country's weekly test positivity is for the season, kept current as lines arrive."""
+    sink, ckpt = _paths(spark, "weekly_positivity_anomaly_stream", tables_dir)
+    src = file_stream(spark, table_files(tables_dir, "flu_reports"), FLU_FEED_SCHEMA)
+    return weekly_positivity_anomalies(spark, src, sink, ckpt)
+
+
 def outbreak_news_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _paths(spark, "outbreak_news_stream_dedup", tables_dir)
     src = file_stream(spark, table_files(tables_dir, "outbreak_news"), OUTBREAK_FEED_SCHEMA)
@@ -270,6 +319,19 @@ SELECT country, start AS week_start, count(*) AS reports, sum(processed) AS proc
 FROM ({FLU_FEED_STREAM_INGEST_SQL}) WHERE start IS NOT NULL GROUP BY country, start
 """
 
+WEEKLY_POSITIVITY_ANOMALY_STREAM_SQL = f"""
+WITH w AS ({WEEKLY_POSITIVITY_STREAM_SQL}),
+anchors AS (SELECT country, week_start, CAST(week_start - to_years(CAST(y AS INTEGER)) AS DATE) AS anchor FROM w, range(1, 21) r(y)),
+base AS (SELECT a.country, a.week_start, count(*) AS n, avg(h.positivity) AS mean,
+                CASE WHEN min(h.positivity) < max(h.positivity) THEN stddev_samp(h.positivity) END AS sd
+         FROM anchors a JOIN w h ON h.country = a.country AND h.positivity IS NOT NULL
+              AND h.week_start BETWEEN a.anchor - 14 AND a.anchor + 14
+         GROUP BY a.country, a.week_start)
+SELECT w.country, w.week_start, w.positivity, coalesce(b.n, 0) AS baseline_weeks, b.mean AS baseline,
+       (w.positivity - b.mean) / b.sd AS devs
+FROM w LEFT JOIN base b ON b.country = w.country AND b.week_start = w.week_start
+"""
+
 OUTBREAK_NEWS_STREAM_DEDUP_SQL = """
 SELECT min(source_row) AS source_row, don_id, country, iso, disease_level1, disease_level2, report_date
 FROM outbreak_news
