@@ -501,7 +501,7 @@ WITH l AS (SELECT {FOLDED_SQL.format(c='term')} AS disease, iso3, {_BULLETIN_DAT
            WHERE iso3 IN (SELECT iso3 FROM ({CLEAN_COUNTRIES_SQL}))),
 s AS (SELECT *, coalesce(date - lag(date) OVER w > 90, true) AS starts FROM l WHERE disease <> '' AND date IS NOT NULL
       WINDOW w AS (PARTITION BY disease, iso3 ORDER BY date)),
-g AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY disease, iso3 ORDER BY date ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+g AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY disease, iso3 ORDER BY date) AS episode FROM s)
 SELECT disease, iso3, min(date) AS first_date, max(date) AS last_date, count(DISTINCT don_id) AS reports,
        max(cases) AS cases, max(deaths) AS deaths FROM g GROUP BY disease, iso3, episode
 """

@@ -62,27 +62,22 @@ def test_sorted_text_export_in_several_files(spark, tmp_path):
     assert len(parts) > 1 and sum(parts, []) == [str(i) for i in range(1000, 3000)]
 
 
-def test_materialize_builds_once_and_rebuilds_an_incomplete_result(spark, tmp_path):
-    path = str(tmp_path / "cache")
+def test_materialize_builds_once_per_state_of_its_inputs(spark, tmp_path):
+    path, feed = str(tmp_path / "cache"), tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a").write_text("1")
     calls = []
 
-    def build():
-        calls.append(1)
-        return spark.createDataFrame([(len(calls),)], "n int")
-
-    assert [r["n"] for r in sinks.materialize(spark, path, build).collect()] == [1]
-    assert [r["n"] for r in sinks.materialize(spark, path, build).collect()] == [1]
-    os.remove(os.path.join(path, "_SUCCESS"))  # as if the first write had been interrupted
-    assert [r["n"] for r in sinks.materialize(spark, path, build).collect()] == [2]
-
-
-def test_graph_tables_are_partitioned_by_label_and_type(spark, tmp_path):
-    v = spark.createDataFrame([("A:1", "A", "one"), ("B:2", "B", "two")], "id string, label string, name string")
-    e = spark.createDataFrame([("A:1", "B:2", "LINK", 2)], "src string, dst string, type string, edges bigint")
-    path = str(tmp_path / "g")
-    sinks.write_graph(v, e, path)
-    sinks.write_graph(v, e, path)
-    listed = sorted(n for n in os.listdir(os.path.join(path, "vertices")) if not n.startswith("."))
-    assert listed == ["_SUCCESS", "label=A", "label=B"]
-    rv, re_ = sinks.read_graph(spark, path)
-    assert rv.count() == 2 and re_.count() == 1
+    def result():
+        def build():
+            calls.append(1)
+            return spark.createDataFrame([(len(calls),)], "n int")
+
+        return [r["n"] for r in sinks.materialize(spark, path, build, [str(feed)]).collect()]
+
+    assert result() == result() == [1]
+    for marker in glob.glob(os.path.join(path, "*", "result", "_SUCCESS")):  # as if the write had been interrupted
+        os.remove(marker)
+    assert result() == result() == [2]
+    (feed / "b").write_text("2")  # new lines under the same path
+    assert result() == [3]

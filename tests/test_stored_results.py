@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
 
 from epiweave.plans import outbreak, seasonal, surveillance, taxonomy
 from epiweave.plans.common import join_path, output_dir
+from epiweave.sources.graph_store import current_version, read_graph
 
 
 def _rows(spark, path):
-    df = spark.read.parquet(path)
+    folder, name = os.path.split(path)
+    df = spark.read.parquet(join_path(current_version(spark, folder) or folder, name))
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
@@ -19,15 +22,16 @@ STORED = [
     (outbreak.build_outbreak_graph, "outbreak_graph", ["vertices", "edges"]),
     (outbreak.serotype_merge, "serotype_merge", ["vertices", "edges", "mentions"]),
     (surveillance.ingest_flu_surveillance, "surveillance_graph", ["vertices", "edges"]),
-    (surveillance.load_agent_taxa, "surveillance_taxa", ["vertices", "edges"]),
-    (surveillance.enrich_outbreak_taxa, "enrich_outbreak_taxa", ["graph/vertices", "graph/edges"]),
+    (surveillance.load_agent_taxa, "surveillance_graph", ["vertices", "edges"]),
+    (surveillance.enrich_outbreak_taxa, "outbreak_graph", ["vertices", "edges"]),
+    (surveillance.outbreak_report_taxon_mentions, "outbreak_graph", ["vertices", "edges"]),
     (taxonomy.taxon_upsert, "taxon_upsert", ["vertices", "edges"]),
     (surveillance.typed_flu_reports, "typed_flu_reports", [""]),
     (surveillance.flu_feed_validation, "flu_feed_validation", ["accepted", "quarantine"]),
 ]
 
 
-@pytest.mark.parametrize("job,folder,tables", STORED, ids=[s[1] for s in STORED])
+@pytest.mark.parametrize("job,folder,tables", STORED, ids=[s[0].__name__ for s in STORED])
 def test_rerun_leaves_stored_tables_unchanged(spark, sf0001, job, folder, tables):
     job(spark, sf0001).count()
     base = output_dir(spark, folder, sf0001)
@@ -36,12 +40,12 @@ def test_rerun_leaves_stored_tables_unchanged(spark, sf0001, job, folder, tables
     second = {t: _rows(spark, join_path(base, t) if t else base) for t in tables}
     assert first == second
     for t in tables:
-        assert sum(first[t].values()) > 0 or t.endswith(("graph/vertices", "graph/edges")), t
+        assert sum(first[t].values()) > 0, t
 
 
 def test_build_outbreak_graph_stores_one_vertex_per_id(spark, sf0001):
     outbreak.build_outbreak_graph(spark, sf0001).count()
-    v = spark.read.parquet(join_path(output_dir(spark, "outbreak_graph", sf0001), "vertices"))
+    v, _ = read_graph(spark, output_dir(spark, "outbreak_graph", sf0001))
     assert v.count() == v.select("id").distinct().count()
     assert {f.name for f in v.schema.fields} >= {"id", "label", "name"}
 

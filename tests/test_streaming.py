@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import statistics
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,6 +75,60 @@ def test_weekly_positivity_revises_a_week_when_late_lines_arrive(spark, place):
     assert run() == {week1: (2, 20, 10, 0.5), week2: (1, 10, 5, 0.5)}
 
 
+def _anomalies(lines):
+    """Scores in plain Python: {(country, week): (positivity, baseline weeks, baseline, devs)}."""
+    sums = {}
+    for line in {line["feed_row"]: {**FLU_BASE, **line} for line in lines}.values():
+        key = line["territory"], dt.date.fromisoformat(line["start_date"])
+        tested, positive = sums.get(key, (0, 0))
+        sums[key] = tested + int(line["processed"]), positive + int(line["total_positive"])
+    share = {key: positive / tested if tested else None for key, (tested, positive) in sums.items()}
+    want = {}
+    for (country, week), value in share.items():
+        anchors = [week.replace(year=week.year - y, day=28 if (week.month, week.day) == (2, 29) else week.day) for y in range(1, 21)]
+        base = [v for (c, w), v in share.items() if c == country and v is not None and any(abs((w - a).days) < 15 for a in anchors)]
+        score = None
+        if value is not None and len(set(base)) > 1:
+            score = round((value - statistics.mean(base)) / statistics.stdev(base), 9)
+        want[country, week] = value, len(base), round(statistics.mean(base), 9) if base else None, score
+    return want
+
+
+def test_positivity_scores_do_not_depend_on_batches_or_restarts(spark, tmp_path):
+    r = random.Random(4)
+    lines = [dict(feed_row=i, territory=r.choice("TU"), total_positive=str(r.randint(0, 9)), processed=r.choice(["10", "20", "0"]),
+                  start_date=str(r.choice([dt.date(2020, 2, 29), dt.date(2019, 3, 4)]) - dt.timedelta(days=7 * r.choice([0, 1, 2, 52, 53, 104, 107, 156]))))
+             for i in range(70)]
+
+    def run(folder):
+        src = sj.file_stream(spark, f"{folder}/src", FLU_FEED_SCHEMA, max_files_per_trigger=1)
+        rows = sj.weekly_positivity_anomalies(spark, src, f"{folder}/sink", f"{folder}/ckpt").collect()
+        return {(x[0], x[1]): (x[2], x[3], *(None if v is None else round(v, 9) for v in x[4:])) for x in rows}
+
+    for n in (1, 3):
+        folder = str(tmp_path / str(n))
+        for part in range(n):
+            _arrive(f"{folder}/src", f"{part}.parquet", FLU_FEED_SCHEMA, FLU_BASE, lines[part::n] + lines[:2])
+            if part == 1:
+                run(folder)  # stop and go on later
+        assert run(folder) == run(folder) == _anomalies(lines)
+
+
+def test_a_late_line_sends_out_the_later_weeks_that_it_changes(spark, place):
+    def run():
+        src = sj.file_stream(spark, place["src"], FLU_FEED_SCHEMA)
+        sj.weekly_positivity_anomalies(spark, src, place["sink"], place["ckpt"])
+        log = spark.read.parquet(os.path.join(place["sink"], "scores"))
+        last = log.agg(F.max("batch_id")).first()[0]
+        return {(r["country"], str(r["week_start"]), r["baseline_weeks"]) for r in log.filter(F.col("batch_id") == last).collect()}
+
+    weeks = ["2018-01-08", "2019-01-07", "2020-01-06", "2020-06-01"]
+    _arrive(place["src"], "a.parquet", FLU_FEED_SCHEMA, FLU_BASE, [dict(feed_row=i, start_date=w) for i, w in enumerate(weeks)])
+    assert run() == {("T", weeks[0], 0), ("T", weeks[1], 1), ("T", weeks[2], 2), ("T", weeks[3], 0)}
+    _arrive(place["src"], "b.parquet", FLU_FEED_SCHEMA, FLU_BASE, [dict(feed_row=9, start_date="2018-12-31")])
+    assert run() == {("T", "2018-12-31", 1), ("T", weeks[2], 3)}
+
+
 def test_bulletin_dedup_keeps_the_first_copy(spark, place):
     def run():
         src = sj.file_stream(spark, place["src"], OUTBREAK_FEED_SCHEMA)
