@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import posixpath
 
@@ -91,48 +92,70 @@ def _e(df: DataFrame, src, dst, etype: str, count=None) -> DataFrame:
                      (count if count is not None else F.lit(1)).cast("bigint").alias("edges"))
 
 
-def outbreak_graph(inp: Inputs, tree: DataFrame | None = None, checkpoint: bool = True) -> PropertyGraph:
-    """The complete outbreak graph: vertices (id, label, name), edges with multiplicity.
+TREE = {"Family", "Genus", "Species", "Serotype"}
+
+
+def outbreak_graph(inp: Inputs, tree: DataFrame | None = None, checkpoint: bool = True,
+                   around: set[str] | None = None, types: set[str] | None = None) -> PropertyGraph:
+    """The outbreak graph: vertices (id, label, name), edges with multiplicity.
 
     Vertex ids are '<Label>:<key>', so a vertex produced by two builders (a bulletin
     serotype that is also in the taxonomy tree) is one vertex.  With ``checkpoint`` the two
     tables are materialised once for the traversals that read them hop after hop; a job
     that only stores the graph passes False and writes each table once.
+
+    ``around`` and ``types`` leave out what a query doesn't touch: only edges of these types with an end
+    of these labels are built, and only the vertices that they may join. The input tables of other
+    parts are then never read.
     """
-    tree = taxonomy_tree(inp) if tree is None else tree
-    catalog, news, lookup = inp.catalog, inp.news, inp.lookup
-    tv = tt.tree_vertices(tree)
-    tree_e = tt.taxonomy_tree_graph(tree)
-    new_sero, sero_contains, sero_mentions = og.serotype_merge(news, tv, tree_e)
-    vertices = (
-        _v(og.disease_nodes(catalog), "Disease")
-        .unionByName(_v(og.category_nodes(catalog), "SyndromicCategory"))
-        .unionByName(_v(og.symptom_nodes(inp.symptoms), "Symptom"))
-        .unionByName(_v(og.country_nodes(lookup), "Country"))
-        .unionByName(_v(og.region_nodes(lookup), "Region"))
-        .unionByName(_v(og.outbreak_report_nodes(news), "DON", name_col="don_id"))
-        .unionByName(tv.select("id", "label", "name"))
-        .unionByName(new_sero.select("id", "label", "name"))
-        .dropDuplicates(["id"])
-    )
-    ce = og.category_edges(catalog)
-    se = og.symptom_edges(inp.symptoms, catalog)
-    re_ = og.region_edges(lookup)
-    oe = og.outbreak_edges(news, lookup).groupBy("don_id", "iso3").agg(F.count(F.lit(1)).alias("n"))
-    me = og.mention_edges(news, inp.crosswalk, catalog)
-    pe = tt.pathogen_edges(tree, catalog)
-    edges = (
-        _e(ce, vertex_id("SyndromicCategory", "category"), vertex_id("Disease", "disease"), "CONTAINS", F.col("edges"))
-        .unionByName(_e(se, vertex_id("Disease", "disease"), vertex_id("Symptom", "symptom"), "CAUSES"))
-        .unionByName(_e(re_, vertex_id("Region", "region"), vertex_id("Country", "iso3"), "CONTAINS"))
-        .unionByName(_e(oe, vertex_id("DON", "don_id"), vertex_id("Country", "iso3"), "OUTBREAK", F.col("n")))
-        .unionByName(_e(me, vertex_id("DON", "don_id"), vertex_id("Disease", "disease"), "MENTIONS"))
-        .unionByName(_e(tree_e, F.col("parent_id"), F.col("child_id"), "CONTAINS", F.col("edges")))
-        .unionByName(_e(pe, F.col("pathogen_id"), vertex_id("Disease", "disease"), "CAUSES"))
-        .unionByName(_e(sero_contains, F.col("parent_id"), F.col("child_id"), "CONTAINS"))
-        .unionByName(_e(sero_mentions, vertex_id("DON", "don_id"), vertex_id("Serotype", "serotype"), "MENTIONS"))
-        .groupBy("src", "dst", "type").agg(F.sum("edges").alias("edges"))
-    )
+    catalog, lookup, symptoms, news = inp.catalog, inp.lookup, inp.symptoms, inp.news
+
+    @functools.cache
+    def pages() -> DataFrame:
+        return taxonomy_tree(inp) if tree is None else tree
+
+    @functools.cache
+    def serotypes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        return og.serotype_merge(news, tt.tree_vertices(pages()), tt.taxonomy_tree_graph(pages()))
+
+    def outbreaks() -> DataFrame:
+        lines = og.outbreak_edges(news, lookup).groupBy("don_id", "iso3").agg(F.count(F.lit(1)).alias("n"))
+        return _e(lines, vertex_id("DON", "don_id"), vertex_id("Country", "iso3"), "OUTBREAK", F.col("n"))
+
+    edge_parts = [  # type, labels of the ends, edges
+        ("CONTAINS", {"SyndromicCategory", "Disease"}, lambda: _e(
+            og.category_edges(catalog), vertex_id("SyndromicCategory", "category"), vertex_id("Disease", "disease"), "CONTAINS", F.col("edges"))),
+        ("CAUSES", {"Disease", "Symptom"}, lambda: _e(
+            og.symptom_edges(symptoms, catalog), vertex_id("Disease", "disease"), vertex_id("Symptom", "symptom"), "CAUSES")),
+        ("CONTAINS", {"Region", "Country"}, lambda: _e(
+            og.region_edges(lookup), vertex_id("Region", "region"), vertex_id("Country", "iso3"), "CONTAINS")),
+        ("OUTBREAK", {"DON", "Country"}, outbreaks),
+        ("MENTIONS", {"DON", "Disease"}, lambda: _e(
+            og.mention_edges(news, inp.crosswalk, catalog), vertex_id("DON", "don_id"), vertex_id("Disease", "disease"), "MENTIONS")),
+        ("CONTAINS", TREE, lambda: _e(
+            tt.taxonomy_tree_graph(pages()), F.col("parent_id"), F.col("child_id"), "CONTAINS", F.col("edges"))),
+        ("CAUSES", {"Species", "Serotype", "Disease"}, lambda: _e(
+            tt.pathogen_edges(pages(), catalog), F.col("pathogen_id"), vertex_id("Disease", "disease"), "CAUSES")),
+        ("CONTAINS", {"Species", "Serotype"}, lambda: _e(serotypes()[1], F.col("parent_id"), F.col("child_id"), "CONTAINS")),
+        ("MENTIONS", {"DON", "Serotype"}, lambda: _e(
+            serotypes()[2], vertex_id("DON", "don_id"), vertex_id("Serotype", "serotype"), "MENTIONS")),
+    ]
+    vertex_parts = [
+        ({"Disease"}, lambda: _v(og.disease_nodes(catalog), "Disease")),
+        ({"SyndromicCategory"}, lambda: _v(og.category_nodes(catalog), "SyndromicCategory")),
+        ({"Symptom"}, lambda: _v(og.symptom_nodes(symptoms), "Symptom")),
+        ({"Country"}, lambda: _v(og.country_nodes(lookup), "Country")),
+        ({"Region"}, lambda: _v(og.region_nodes(lookup), "Region")),
+        ({"DON"}, lambda: _v(og.outbreak_report_nodes(news), "DON", name_col="don_id")),
+        (TREE, lambda: tt.tree_vertices(pages()).select("id", "label", "name")),
+        ({"Serotype"}, lambda: serotypes()[0].select("id", "label", "name")),
+    ]
+    chosen = [(ends, build) for kind, ends, build in edge_parts
+              if (types is None or kind in types) and (around is None or ends & around)]
+    labels = set(around or ()).union(*[ends for ends, _ in chosen])
+    vertices = functools.reduce(DataFrame.unionByName, [build() for of, build in vertex_parts if of & labels]).dropDuplicates(["id"])
+    edges = (functools.reduce(DataFrame.unionByName, [build() for _, build in chosen])
+             .groupBy("src", "dst", "type").agg(F.sum("edges").alias("edges")))
     if checkpoint:
         return PropertyGraph(cut_lineage(vertices), cut_lineage(edges))
     return PropertyGraph(vertices, edges)

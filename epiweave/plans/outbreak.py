@@ -237,18 +237,18 @@ def build_outbreak_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ traversals
 
 
-def _graph(spark: SparkSession, tables_dir: str) -> tv.PropertyGraph:
-    return outbreak_graph(Inputs(spark, tables_dir))
+def _graph(spark: SparkSession, tables_dir: str, around: set[str] | None = None, types: set[str] | None = None) -> tv.PropertyGraph:
+    return outbreak_graph(Inputs(spark, tables_dir), around=around, types=types)
 
 
 def label_scan(spark: SparkSession, tables_dir: str, label: str = "Region") -> DataFrame:
     """Every vertex of ``label`` with its name and degree."""
-    return tv.label_scan(_graph(spark, tables_dir), label)
+    return tv.label_scan(_graph(spark, tables_dir, around={label}), label)
 
 
 def parent_taxa(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
     """The CONTAINS parents of serotype vertices (all serotypes by default)."""
-    g = _graph(spark, tables_dir)
+    g = _graph(spark, tables_dir, around={"Serotype"}, types={"CONTAINS"})
     seeds = g.nodes("Serotype")
     if names:
         seeds = seeds.filter(F.col("name").isin(*names))
@@ -284,7 +284,7 @@ def expand_paths(spark: SparkSession, tables_dir: str, disease: str = INFLUENZA,
 
 def related_diseases(spark: SparkSession, tables_dir: str, disease: str = INFLUENZA) -> DataFrame:
     """Diseases one or two undirected CONTAINS hops away, with path counts."""
-    g = _graph(spark, tables_dir)
+    g = _graph(spark, tables_dir, around={"Disease"}, types={"CONTAINS"})
     paths = tv.expand(g, g.find("Disease", name=disease), direction="both", types=["CONTAINS"],
                       min_hops=1, max_hops=2)
     dis = g.nodes("Disease").select(F.col("id").alias("node"), F.col("name").alias("related"))

@@ -45,3 +45,21 @@ def test_seasonal_scan_reads_only_used_feed_columns(spark, sf0001):
         cols = {c.split(":")[0] for c in s.split(",")}
         assert cols <= {"feed_row", "territory", "start_date", "collected", "processed", "total_positive"}, s
     assert "PushedFilters: [IsNotNull(start_date), GreaterThanOrEqual(start_date" in plan
+
+
+def test_a_label_scan_reads_only_the_tables_of_its_label(spark, sf0001, monkeypatch):
+    from epiweave.plans import common, outbreak
+
+    monkeypatch.setattr(common, "cut_lineage", lambda df: df)  # keep the scans in the plan
+    for label, tables in (("Region", {"country_lookup"}), ("SyndromicCategory", {"disease_catalog"})):
+        files = outbreak.label_scan(spark, sf0001, label).inputFiles()
+        assert {f.split("/")[-1].removesuffix(".parquet") for f in files} == tables
+
+
+def test_ingest_reads_the_feed_twice_at_most(spark, sf0001, monkeypatch):
+    from epiweave.plans import common, surveillance
+
+    reads, read = [], common.read_flu_feed
+    monkeypatch.setattr(common, "read_flu_feed", lambda *a: reads.append(1) or read(*a))
+    surveillance.ingest_flu_surveillance(spark, sf0001)
+    assert len(reads) <= 2
