@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.llm.linear import sigmoid
-from epiweave.llm.texts import add_columns, utf8, words
+from epiweave.llm.texts import add_columns, slices, utf8, words
 
 MARKS = np.frombuffer(b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~", np.uint8)  # all but , and .
 N_FEATURES = len(MARKS) + 11
@@ -99,7 +99,7 @@ def score(documents: DataFrame, weights: np.ndarray | None, threshold: float = 0
         return kept.select("*", F.lit(1.0).alias("score"), F.lit(1).alias("predicted"))
 
     def rate(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = utf8(batch.column("text"))
             if texts:
                 p = sigmoid(np.array([features(t) for t in texts]) @ weights)

@@ -6,6 +6,8 @@ ASCII white space only, which is what the word rules of this package ask for.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,6 +20,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, so that a task holds what it derives from few texts at a time."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def words(text: bytes) -> list[bytes]:
     """Lower-cased (A-Z) words between ASCII white space."""
     return text.lower().split()

@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epiweave.llm.texts import utf8
+from epiweave.llm.texts import slices, utf8
 from epiweave.session import cut_lineage
 
 MARK = b"TOKENS01"
 FILE_TOKENS = 4 * 2**20  # a file ends with the document that reaches this many ids
 KNOWN_WORDS = 2**20  # words that a worker remembers, about 200 bytes each
-SLICE = 256  # texts that are encoded together
 BROADCAST_FILES = 100_000  # one row of about 40 bytes each
 
 
@@ -137,8 +136,7 @@ def _file(number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pa.R
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, by_word: bool) -> Iterator[pa.RecordBatch]:
     encoder, end = _encoder(vocabulary, by_word), np.array([end_id], "<u4").tobytes()
     number, doc_ids, ids, size = 0, [], [], 0
-    slices = (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
-    for part in slices:
+    for part in slices(batches):
         for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(utf8(part.column("text")))):
             ids.append(np.frombuffer(found + end, "<u4"))
             doc_ids.append(doc_id)
