@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.llm.components import connected_components
-from epiweave.llm.texts import hashes, utf8, words
+from epiweave.llm.texts import hashes, slices, utf8, words
 from epiweave.session import cut_lineage
 
 CROWD = 16  # groups that hold one token
@@ -77,9 +77,9 @@ class Blocks:
             start = end
         return found
 
-    def tokens(self, s: np.ndarray) -> tuple[list[int], int]:
+    def tokens(self, s: np.ndarray) -> tuple[np.ndarray, int]:
         """The block tokens of a set, and how many of them any set over the threshold shares."""
-        tokens, least = [], len(s) + 1
+        tokens, least = [np.zeros(0, np.int64)], len(s) + 1
         for end, differ in self.ranges(len(s)):
             if not differ:
                 continue  # only equal sets can link
@@ -96,8 +96,8 @@ class Blocks:
             if empty >= spare:  # then empty blocks may be all that two sets have in common
                 none = np.setdiff1d(np.arange(blocks, dtype=np.uint64), used)
                 used, content = np.r_[used, none], np.r_[content, np.zeros(len(none), np.uint64)]
-            tokens += _mixed(_mixed(content + used) + np.uint64(end)).view(np.int64).tolist()
-        return tokens, max(1, least)
+            tokens.append(_mixed(_mixed(content + used) + np.uint64(end)).view(np.int64))
+        return np.concatenate(tokens), max(1, least)
 
 
 def _node(s: np.ndarray) -> int:
@@ -105,10 +105,16 @@ def _node(s: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of int64 as one Arrow column, without a Python object per number."""
+    ends = np.cumsum([0] + [len(a) for a in arrays], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
+
 def _rows(documents: DataFrame, size: int) -> DataFrame:
     """(doc_id, node, n_shingles) of every document."""
     def read(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t, size) for t in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(_node, sets), pa.int64()),
                                               pa.array(map(len, sets), pa.int64())], ["doc_id", "node", "n_shingles"])
@@ -124,17 +130,16 @@ def _dealt(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """
     def deal(batches):
         blocks, seen = Blocks(percent), set()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in utf8(batch.column(0)):
                 s = shingles(text, size)
                 if len(s) and (node := _node(s)) not in seen:
                     seen.add(node)
                     rows.append((node, *blocks.tokens(s)))
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["node", "tokens", "least"])
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _, _ in rows], pa.int64()), _lists([t for _, t, _ in rows]),
+                                              pa.array([least for _, _, least in rows], pa.int32())], ["node", "tokens", "least"])
 
-    types = [pa.int64(), pa.list_(pa.int64()), pa.int32()]
     tokens = documents.select("text").mapInArrow(deal, "node bigint, tokens array<bigint>, least int")
     return tokens.select("node", F.explode("tokens").alias("token"), "least").repartition("token")
 
@@ -142,11 +147,11 @@ def _dealt(documents: DataFrame, size: int, percent: int) -> DataFrame:
 def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     """(node, items) of the given sets, read again from the text of one document each."""
     def read(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = [(n, s) for n, t in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)
                     if _node(s := shingles(t, size)) == n]
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in rows], pa.int64()),
-                                              pa.array([s.view(np.int64) for _, s in rows], pa.list_(pa.int64()))], ["node", "items"])
+                                              _lists([s.view(np.int64) for _, s in rows])], ["node", "items"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(firsts, "doc_id").select("node", "text")
     return texts.mapInArrow(read, "node bigint, items array<bigint>")
@@ -180,14 +185,29 @@ def _too_lonely(sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("lonely") > (100 - percent) * F.col("size")).select("node"))
 
 
+def _centres(crowd: DataFrame) -> DataFrame:
+    """(first, node): one set for each member of a crowd to be measured against.
+
+    Sets that share a token, or are linked by a chain of such sets, get the same one: of the most
+    central sets of their tokens, the one that most members share a token with.
+    """
+    ties = cut_lineage(crowd.groupBy("first", "node").agg(F.count("*").alias("tokens")))
+    members = connected_components(ties.select(F.col("first").alias("a"), F.col("node").alias("b")))
+    weights = ties.groupBy("first").agg(F.count("*").alias("weight"))
+    chosen = (members.join(weights, F.col("node") == F.col("first")).groupBy("component")
+              .agg(F.max_by("first", F.struct("weight", "first")).alias("first")))
+    return members.join(chosen, "component").select("first", "node")
+
+
 def _crowd_bounds(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(first, node, need, give) for the members of crowds: two of them can only link if neither needs more than the other gives.
+    """(node, need, give) for the members of crowds: two of them can only link if neither needs more than the other gives.
 
-    Both are measured against the ``first`` set of the crowd. With D the shingles in which a set
+    Both are measured against the same ``first`` set. With D the shingles in which a set
     differs from it, two sets x and y differ in |Dx| + |Dy| - 2 |Dx & Dy| shingles. Differences that
-    no other member has are never common, so each set caps what can be common.
+    no other member has are never common, so each set caps what can be common. Each set has one
+    ``first``, so its differences are listed once, however many tokens it shares.
     """
-    stars = crowd.select("first", "node").distinct()
+    stars = _centres(crowd)
     both = (stars.join(sets.select("node", F.col("items").alias("x")), "node")
             .join(sets.select(F.col("node").alias("first"), F.col("items").alias("y")), "first"))
     differ = cut_lineage(both.select("first", "node", F.size("x").alias("size"),
@@ -198,13 +218,13 @@ def _crowd_bounds(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     need = (100 + percent) * F.size("items") - (100 - percent) * F.col("size")
     common = F.size("items") - F.coalesce("lonely", F.lit(0))
     return (differ.join(lonely, ["first", "node"], "left").withColumn("need", need.cast("long"))
-            .select("first", "node", "need", (2 * (100 + percent) * common - F.col("need")).alias("give")))
+            .select("node", "need", (2 * (100 + percent) * common - F.col("need")).alias("give")))
 
 
 def _bounded(matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The matrix with what each set needs and gives; outside crowds nothing is ruled out."""
     crowd = matrix.where(F.col("groups") > CROWD)
-    inside = crowd.join(_crowd_bounds(crowd, sets, percent), ["first", "node"]).select("token", "node", "grp", "need", "give")
+    inside = crowd.join(_crowd_bounds(crowd, sets, percent), "node").select("token", "node", "grp", "need", "give")
     outside = matrix.where(F.col("groups") <= CROWD).select("token", "node", "grp", F.lit(-ANY).alias("need"), F.lit(ANY).alias("give"))
     return outside.unionByName(inside)
 
