@@ -157,10 +157,24 @@ def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(read, "node bigint, items array<bigint>")
 
 
+def _small(nodes: DataFrame) -> DataFrame:
+    """A list of sets, broadcast if it is short enough."""
+    nodes = cut_lineage(nodes)
+    return F.broadcast(nodes) if nodes.count() <= BROADCAST_ROWS else nodes
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets whose Jaccard similarity reaches the threshold."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
+    """The pairs (a, b) of sets whose Jaccard similarity reaches the threshold.
+
+    Only the sets that occur in pairs are shuffled; on one side these are often a few central ones.
+    """
+    pairs = cut_lineage(pairs)
+
+    def side(end: str, items: str) -> DataFrame:
+        used = _small(pairs.select(F.col(end).alias("node")).distinct())
+        return sets.join(used, "node", "left_semi").select(F.col("node").alias(end), F.col("items").alias(items))
+
+    both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.withColumn("common", common).where(
         100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
@@ -246,11 +260,12 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                         .where("left >= least").select("node", "least"))
     rows = cut_lineage(_rows(documents, size))
 
-    firsts = cut_lineage(rows.where("doc_id is not null").join(least, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    if firsts.count() <= BROADCAST_ROWS:
-        firsts = F.broadcast(firsts)
-    sets = cut_lineage(_sets(documents, firsts, size).dropDuplicates(["node"]))
-    sets = cut_lineage(sets.join(_too_lonely(sets, percent), "node", "left_anti"))
+    firsts = _small(rows.where("doc_id is not null").join(least, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    sets = _sets(documents, firsts, size)
+    if not rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["node"])  # rows that share a doc_id may have the same text
+    sets = cut_lineage(sets)
+    sets = sets.join(_small(_too_lonely(sets, percent)), "node", "left_anti")
     if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
         sets = F.broadcast(sets)
 
