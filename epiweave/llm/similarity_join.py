@@ -157,6 +157,16 @@ def _sets(documents: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(read, "node bigint, items array<bigint>")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a large step, and let Spark delete the shuffle files behind it.
+
+    Spark deletes them when the driver collects garbage, which it may not do for the whole join.
+    """
+    df = cut_lineage(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df
+
+
 def _small(nodes: DataFrame) -> DataFrame:
     """A list of sets, broadcast if it is short enough."""
     nodes = cut_lineage(nodes)
@@ -255,7 +265,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Counting ``least`` makes both readers of ``dealt`` need the same columns, so they share one shuffle.
     pools = (dealt.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("least").alias("holders"))
              .where("x < y").select("token", "holders"))
-    shared = cut_lineage(dealt.join(pools, "token").distinct())  # tokens of two sets or more
+    shared = _stored(dealt.join(pools, "token").distinct())  # tokens of two sets or more
     least = cut_lineage(shared.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("left"))
                         .where("left >= least").select("node", "least"))
     rows = cut_lineage(_rows(documents, size))
@@ -264,25 +274,25 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sets = _sets(documents, firsts, size)
     if not rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         sets = sets.dropDuplicates(["node"])  # rows that share a doc_id may have the same text
-    sets = cut_lineage(sets)
+    sets = _stored(sets)
     sets = sets.join(_small(_too_lonely(sets, percent)), "node", "left_anti")
     if (sets.agg(F.sum(F.size("items"))).first()[0] or 0) <= BROADCAST_ITEMS:
         sets = F.broadcast(sets)
 
-    shared = cut_lineage(shared.drop("least").join(sets.select("node"), "node", "left_semi"))
+    shared = _stored(shared.drop("least").join(sets.select("node"), "node", "left_semi"))
     central = shared.groupBy("node").agg(F.sum("holders").alias("weight"))
     centres = shared.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("weight", "node")).alias("first"))
-    matrix = cut_lineage(shared.select("token", "node").join(centres, "token"))
+    matrix = _stored(shared.select("token", "node").join(centres, "token"))
 
     pairs = (matrix.where("node != first").groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
              .join(least.withColumnRenamed("node", "b"), "b").where("shared >= least").select("a", "b"))
-    links = cut_lineage(_confirmed(pairs, sets, percent))
+    links = _stored(_confirmed(pairs, sets, percent))
     groups = connected_components(links)
     matrix = matrix.join(groups, "node", "left").select("token", "node", "first", F.coalesce("component", "node").alias("grp"))
     for _ in range(2):  # sets that go leave other tokens to a single group
         apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
         matrix = cut_lineage(_promising(matrix.drop("groups").join(apart, "token"), least))
-    matrix = cut_lineage(_bounded(matrix, sets, percent))
+    matrix = _stored(_bounded(matrix, sets, percent))
 
     unions = matrix.groupBy("token", F.col("grp").alias("other")).agg(F.min("need").alias("least_need"), F.max("give").alias("most_given"))
     bound = (matrix.join(unions, "token").where("grp < other and need <= most_given and least_need <= give")
