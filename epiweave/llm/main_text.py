@@ -4,12 +4,18 @@ A page is a sequence of leaf blocks: runs of text between block-level tags. Each
 by the tags and class names around it and by its length, punctuation and links. The field scores
 every labelling of the sequence (article or not) from these features and from neighbouring labels;
 it is trained on labelled pages, and Viterbi decoding finds the best labelling of a new page.
+
+Containers that hold the whole page, such as a form around everything or a body with the class
+``footer-dark``, tell no block from another, so they are left out of the description.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +28,7 @@ SILENT = set("head title script style noscript template textarea select option b
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"li": "li", "tr": "tr", "td": "td th", "th": "td th", "dt": "dt dd", "dd": "dt dd"}
 LISTS = set("ul ol dl table".split())
+NEST = 40  # a block is described by this many of its outermost and of its innermost open elements
 IN_HEAD = set("head base basefont bgsound link meta noframes noscript script style template title".split())
 
 
@@ -31,6 +38,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str]] = []  # tag, and tag with its id and classes
+        self.count: Counter = Counter()  # open elements by tag
         self.silent = self.links = self.linked = 0
         self.parts: list[str] = []
         self.blocks: list[tuple[tuple[str, ...], str, float]] = []
@@ -39,7 +47,8 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                ancestors = tuple(name for tag, name in self.open if tag not in INLINE)
+                near = self.open if len(self.open) <= 2 * NEST else self.open[:NEST] + self.open[-NEST:]
+                ancestors = tuple(name for tag, name in near if tag not in INLINE)
                 self.blocks.append((ancestors, text, min(1.0, self.linked / len(text))))
             self.parts, self.linked = [], 0
 
@@ -47,10 +56,13 @@ class _Blocks(HTMLParser):
         for tag, _ in self.open[index:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
+            self.count[tag] -= 1
         del self.open[index:]
 
     def end_head(self, tag: str = "") -> None:
         """Close a head whose end tag is left out, where ``tag`` or text begins the body."""
+        if not self.count["head"]:
+            return
         inner = {"template"} if tag == "body" else {"template", "noscript", "svg"}  # these may hold other elements
         for i, (name, _) in enumerate(self.open):
             if name == "head":
@@ -79,10 +91,13 @@ class _Blocks(HTMLParser):
             self.open.append((tag, name))
             self.silent += tag in SILENT
             self.links += tag == "a"
+            self.count[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.pop(i)
@@ -107,24 +122,44 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
     return parser.blocks
 
 
+def within_page(blocks: list[tuple]) -> list[tuple[str, ...]]:
+    """The ancestors of all blocks of a page, without those that hold the whole page.
+
+    Forms that hold most of the page's text are layout, and are left out as well.
+    """
+    in_forms = [any(name.startswith("form") for name in ancestors) for ancestors, *_ in blocks]
+    inside = sum(len(b[1]) for b, form in zip(blocks, in_forms, strict=True) if form)
+    layout = 2 * inside > sum(len(b[1]) for b in blocks)
+    described = [tuple(n for n in b[0] if not n.startswith("form")) if layout and form else b[0] for b, form in zip(blocks, in_forms, strict=True)]
+    shared = len(commonprefix([a[:-1] for a in described])) if described else 0
+    return [a[shared:] for a in described]
+
+
+@lru_cache(100_000)
+def _names(name: str) -> tuple[str, ...]:
+    """The tag of an element and the words of its id and classes."""
+    tag, *names = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
+    return (tag, *filter(None, names))
+
+
 def ancestor_features(ancestors: tuple[str, ...]) -> list[str]:
     """Tags and the words of ids and classes, and each of them inside an article."""
     found, inside = set(), False
     for name in ancestors:
-        tag, *names = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
-        for feature in [f"<{tag}>", *filter(None, names)]:
+        tag, *names = _names(name)
+        for feature in [f"<{tag}>", *names]:
             found.add(feature)
             if inside:
                 found.add(f"article {feature}")
             found.update({feature[:-1]} if feature.endswith("s") and len(feature) > 3 else ())
         inside = inside or tag in ("article", "main")
-    return sorted(found | {f"last {re.split('[^a-z0-9]', ancestors[-1].lower())[0]}"} if ancestors else found)
+    return sorted(found | {f"last {_names(ancestors[-1])[0]}"} if ancestors else found)
 
 
 def text_features(text: str, linked: float) -> list[str]:
-    """Length on a logarithmic scale, final punctuation and links."""
+    """Length on a logarithmic scale, final punctuation, links and copyright signs."""
     return [f"length {min(7, (text.count(' ') + 1).bit_length())}", f"stop {text[-1] in '.!?:;\"”»'}",
-            f"linked {round(2 * linked)}", f"rights {'©' in text[:40] or 'all rights reserved' in text[-40:].lower()}"]
+            f"linked {round(2 * linked)}", f"rights {'©' in text[:40]}"]
 
 
 class Field:
@@ -157,7 +192,8 @@ class Field:
 
 def train(pages: list[list[Block]], steps: int = 150, rate: float = 0.1, ridge: float = 1e-3) -> Field:
     """Maximise the conditional likelihood of the labels, with forward-backward and Adam."""
-    described = [[ancestor_features(a) + text_features(t, linked) for a, t, linked, _ in page] for page in pages]
+    described = [[ancestor_features(a) + text_features(t, linked) for a, (_, t, linked, _) in zip(within_page(page), page, strict=True)]
+                 for page in pages]
     names = sorted({f for page in described for block in page for f in block})
     at = {f: i for i, f in enumerate(names)}
     n, longest = len(pages), max(map(len, pages))
@@ -195,12 +231,16 @@ def train(pages: list[list[Block]], steps: int = 150, rate: float = 0.1, ridge:
 def main_text(html: str, field: Field) -> str:
     """The article of a page, one line per block; empty if there is none."""
     blocks = leaf_blocks(html)
-    labels = field.decode([field.score(*b) for b in blocks])
+    ancestors = within_page(blocks)
+    labels = field.decode([field.score(a, text, linked) for a, (_, text, linked) in zip(ancestors, blocks, strict=True)])
     return "\n".join(text for (_, text, _), label in zip(blocks, labels, strict=True) if label)
 
 
 def extract(pages: DataFrame, field: Field | None = None) -> DataFrame:
-    """(page_id, url, text, n_chars) of every row of ``pages``. A null page is empty."""
+    """(page_id, url, text, n_chars) of every row of ``pages``. A null page is empty.
+
+    Repeated pages give repeated rows. A page without an article, or without any text, has an empty text.
+    """
     field = field or train(labelled_pages())
 
     def read(batches):
