@@ -9,6 +9,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiweave.operators import seasonal as ss
 
@@ -100,3 +101,14 @@ def test_zscores_match_plain_computation(spark, origin):
             assert got[k] is None
         else:
             assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_season_windows_count_each_start_near_an_anchor_without_joining_pairs(spark):
+    starts = [dt.date(2011, 2, 14), dt.date(2011, 2, 15), dt.date(2011, 3, 14), dt.date(2011, 3, 15), dt.date(2012, 2, 28), dt.date(2012, 2, 28), dt.date(2015, 1, 1)]
+    points = [("x", dt.date(2012, 2, 29)), ("x", dt.date(2013, 2, 28)), ("y", dt.date(2013, 2, 28)), ("x", dt.date(2013, 2, 28))]
+    history = spark.createDataFrame([("x", d, 1) for d in starts], "country string, start date, n int")
+    found = ss.season_windows(spark.createDataFrame(points, "country string, day date"), history, "day", 2, n=F.sum("n"))
+    totals = {tuple(r[:2]): r[2] for r in found.groupBy("country", "day").agg(F.sum("n")).collect()}
+    # 29 February goes back to 28 February, so its seasons start on 14 February and end on 14 March.
+    assert totals == {("x", dt.date(2012, 2, 29)): 3, ("x", dt.date(2013, 2, 28)): 5, ("y", dt.date(2013, 2, 28)): None}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
