@@ -159,7 +159,7 @@ def weekly_positivity_anomalies(spark: SparkSession, source: DataFrame, path: st
     years), scores only these, and logs the scores. A repeated batch overwrites its own entries, so a
     restart counts nothing twice. The totals have a row per country and week, however many lines arrive.
     """
-    from epiweave.operators.seasonal import positivity_anomalies, season_pairs
+    from epiweave.operators.seasonal import positivity_anomalies, season_windows
 
     _use_rocksdb(spark)
     agg = weekly_totals_stream(source)
@@ -173,8 +173,9 @@ def weekly_positivity_anomalies(spark: SparkSession, source: DataFrame, path: st
             return
         weeks = cut_lineage(_positivity_weeks(latest_versions(spark, totals, ["country", "week_start"], agg.schema)))
         touched = weeks.select("country", "week_start").join(changed.select("country").distinct(), "country", "left_semi")
-        later = season_pairs(touched, changed.withColumnRenamed("week_start", "start"), "week_start", years)
-        revised = weeks.join(later.select("country", "week_start").unionByName(changed), ["country", "week_start"], "left_semi")
+        later = season_windows(touched, changed.withColumnRenamed("week_start", "start").withColumn("new", F.lit(1)),
+                               "week_start", years, new=F.count("new")).filter("new > 0")
+        revised = weeks.join(later.select("country", "week_start").unionByName(changed).distinct(), ["country", "week_start"], "left_semi")
         log_scores(positivity_anomalies(revised, weeks, years), batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(score), checkpoint)

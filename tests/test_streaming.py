@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from epiweave.operators.seasonal import positivity_anomalies
 from epiweave.sources.tables import FLU_FEED_SCHEMA, OUTBREAK_FEED_SCHEMA
 from epiweave.streaming import jobs as sj
 
@@ -175,3 +176,15 @@ def test_feed_streams_read_a_folder_table_like_a_single_file(spark, sf0001, tmp_
     for job in (jobs.flu_feed_stream_ingest, jobs.weekly_positivity_stream, jobs.outbreak_news_stream_dedup, jobs.outbreak_graph_upsert):
         single = sorted(map(str, job(spark, sf0001).collect()))
         assert single and single == sorted(map(str, job(spark, str(tmp_path)).collect()))
+
+
+def test_weekly_anomalies_compare_weeks_without_joining_their_pairs(spark):
+    weeks = [("x", dt.date(2000 + y, 1, 3 + y % 3), 0.5 + 1e-9 * (y % 4)) for y in range(12)] + [("y", dt.date(2010, 1, 3), None)]
+    df = spark.createDataFrame(weeks, "country string, week_start date, positivity double")
+    found = positivity_anomalies(df, df, years=20)
+    rows = {r.week_start.year: r for r in found.where("country = 'x'").collect()}
+    earlier = [w[2] for w in weeks[:11]]
+    assert rows[2011].baseline_weeks == 11
+    assert rows[2011].devs == pytest.approx((weeks[11][2] - statistics.mean(earlier)) / statistics.stdev(earlier), rel=1e-5)
+    assert rows[2000].baseline_weeks == 0 and rows[2000].devs is None
+    assert found.select("baseline_weeks")._jdf.queryExecution().executedPlan().toString().count("Join") == 1  # back to the weeks
