@@ -56,3 +56,10 @@ def test_late_report_audit_flags_only_late_lines(spark):
              dict(feed_row=2, received_at=dt.datetime(2021, 6, 1))]
     got = [r["feed_row"] for r in fd.late_report_audit(_feed(spark, lines)).collect()]
     assert got == [2]
+
+
+def test_reading_the_feed_holds_no_table_of_its_lines(spark):
+    found = fd.validated_lines(_feed(spark, [{"feed_row": n, "transmission_zone": zone} for n, zone in ((1, "Z"), (1, "Z"), (2, "Z"), (3, None), (3, None))]))
+    assert sorted(r.feed_row for r in found.collect()) == [1, 2, 3]
+    below = found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]  # what runs before lines are dealt out
+    assert "Aggregate" not in below
