@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from epiweave.operators import feeds as fd
+from epiweave.plans.surveillance import subtype_season_detections
 from epiweave.sources.tables import FLU_FEED_SCHEMA
 
 # A made-up feed line; each test overrides some of its fields.
@@ -63,3 +64,10 @@ def test_reading_the_feed_holds_no_table_of_its_lines(spark):
     assert sorted(r.feed_row for r in found.collect()) == [1, 2, 3]
     below = found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]  # what runs before lines are dealt out
     assert "Aggregate" not in below
+
+
+def test_season_detections_hold_no_table_of_lines_while_reading(spark, tmp_path):
+    _feed(spark, [{"feed_row": 1}, {"feed_row": 1}, {"feed_row": 2, "a_h3": "4"}]).write.parquet(str(tmp_path / "flu_reports.parquet"))
+    found = subtype_season_detections(spark, str(tmp_path))
+    assert [(r.season, r.detections, r.reports) for r in found.where("feed_column = 'a_h3'").collect()] == [(2020, 5, 2)]
+    assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
