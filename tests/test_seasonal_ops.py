@@ -112,3 +112,12 @@ def test_season_windows_count_each_start_near_an_anchor_without_joining_pairs(sp
     # 29 February goes back to 28 February, so its seasons start on 14 February and end on 14 March.
     assert totals == {("x", dt.date(2012, 2, 29)): 3, ("x", dt.date(2013, 2, 28)): 5, ("y", dt.date(2013, 2, 28)): None}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_seasonal_zscores_read_the_reports_once(spark):
+    # Two reports a week, one without a number of positives in the last one.
+    rows = [(i, "A", dt.date(2014 + i // 2, 3, 4), 3 * i % 7, 9) for i in range(10)] + [(10, "A", dt.date(2019, 3, 4), 8, 9), (11, "A", dt.date(2019, 3, 4), None, 9)]
+    found = ss.seasonal_zscores(spark.createDataFrame(rows, SCHEMA), "2019-03-06", 0, 0, 5)
+    earlier = [r[3] for r in rows[:10]]
+    assert [r.devs for r in found.collect()] == pytest.approx([(8 - statistics.mean(earlier)) / statistics.stdev(earlier)])
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 1
