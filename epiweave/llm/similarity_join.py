@@ -15,8 +15,8 @@ exact copies cost nothing beyond the first, in four steps:
    share a token with it. These links join the groups.
 
 A token held by many groups marks a crowd: copies of one text that differ too much from each other
-to link. There, how each set differs from the central one bounds its overlap with all others, which
-settles nearly all pairs without listing them.
+to link. Listing their pairs token by token would take far more rows than there are sets, so the sets
+of a crowd are compared directly, part by part.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from epiweave.llm.texts import hashes, slices, utf8, words
 from epiweave.session import cut_lineage
 
 CROWD = 16  # groups that hold one token
-ANY = 2**62  # a bound that rules nothing out
+CELL_ITEMS = 1_000_000  # shingles of each of the two parts of a crowd that a task compares
 BROADCAST_ROWS = 500_000  # rows of two numbers
 BROADCAST_ITEMS = 1_000_000  # shingles, 8 bytes each; the driver builds several copies
 
@@ -67,36 +67,41 @@ class Blocks:
     def __init__(self, percent: int, widen: float = 1.5):
         self.percent, self.widen = percent, widen
 
-    def ranges(self, n: int) -> list[tuple[int, int]]:
-        """(end, most differing shingles) of the size ranges that a set of ``n`` takes part in."""
+    def _differ(self, total: int) -> int:
+        """The most shingles in which two linked sets with ``total`` shingles together can differ."""
+        return total * (100 - self.percent) // (100 + self.percent)
+
+    def ranges(self, n: int) -> list[tuple[int, int, int]]:
+        """(end, blocks, most differing shingles) of the size ranges in which a set of ``n`` can have links."""
         start, found = 1, []
         while start * self.percent <= 100 * n:
             end = max(start + 1, int(start * self.widen))
-            if n < end:
-                found.append((end, 2 * (end - 1) * (100 - self.percent) // (100 + self.percent)))
+            differ = self._differ(n + min(end - 1, 100 * n // self.percent))
+            if n < end and differ:  # otherwise only equal sets can link
+                most = self._differ(2 * (end - 1))
+                found.append((end, most + 2 + most // 10, differ))
             start = end
         return found
 
     def tokens(self, s: np.ndarray) -> tuple[np.ndarray, int]:
-        """The block tokens of a set, and how many of them any set over the threshold shares."""
+        """The block tokens of a set, and how many of them any set over the threshold shares.
+
+        Empty blocks are no tokens: sets with nothing in common would share them. Each differing
+        shingle spoils one block at most, so a set with more used blocks than that shares some with
+        every partner. Some very short sets have too few. They also list their first shingles by
+        hash, one more than they can lack in a partner; two such sets share one of these.
+        """
         tokens, least = [np.zeros(0, np.int64)], len(s) + 1
-        for end, differ in self.ranges(len(s)):
-            if not differ:
-                continue  # only equal sets can link
-            spare = 2 + differ // 10
-            blocks = np.uint64(differ + spare)
-            part = s % blocks
+        for end, blocks, differ in self.ranges(len(s)):
+            part = s % np.uint64(blocks)
             order = np.argsort(part, kind="stable")
             part = part[order]
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             content = np.add.reduceat(_mixed(s[order]), first)
-            used = part[first]
-            least = min(least, len(used) - differ)  # the other set may not list its empty blocks
-            empty = int(blocks) - len(used)
-            if empty >= spare:  # then empty blocks may be all that two sets have in common
-                none = np.setdiff1d(np.arange(blocks, dtype=np.uint64), used)
-                used, content = np.r_[used, none], np.r_[content, np.zeros(len(none), np.uint64)]
-            tokens.append(_mixed(_mixed(content + used) + np.uint64(end)).view(np.int64))
+            least = min(least, len(first) - differ)
+            tokens.append(_mixed(_mixed(content + part[first]) + np.uint64(end)).view(np.int64))
+        if least < 1:
+            tokens.append(_mixed(s[:len(s) * (100 - self.percent) // 100 + 1]).view(np.int64))
         return np.concatenate(tokens), max(1, least)
 
 
@@ -209,48 +214,46 @@ def _too_lonely(sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("lonely") > (100 - percent) * F.col("size")).select("node"))
 
 
-def _centres(crowd: DataFrame) -> DataFrame:
-    """(first, node): one set for each member of a crowd to be measured against.
+def _spanning_links(cell: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the groups of all linked sets of one cell: never more than it has groups.
 
-    Sets that share a token, or are linked by a chain of such sets, get the same one: of the most
-    central sets of their tokens, the one that most members share a token with.
+    Off the diagonal, only sets of different parts are compared. An index from shingles to sets counts
+    what a set has in common with all others at once.
     """
-    ties = cut_lineage(crowd.groupBy("first", "node").agg(F.count("*").alias("tokens")))
-    members = connected_components(ties.select(F.col("first").alias("a"), F.col("node").alias("b")))
-    weights = ties.groupBy("first").agg(F.count("*").alias("weight"))
-    chosen = (members.join(weights, F.col("node") == F.col("first")).groupBy("component")
-              .agg(F.max_by("first", F.struct("weight", "first")).alias("first")))
-    return members.join(chosen, "component").select("first", "node")
-
-
-def _crowd_bounds(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, need, give) for the members of crowds: two of them can only link if neither needs more than the other gives.
-
-    Both are measured against the same ``first`` set. With D the shingles in which a set
-    differs from it, two sets x and y differ in |Dx| + |Dy| - 2 |Dx & Dy| shingles. Differences that
-    no other member has are never common, so each set caps what can be common. Each set has one
-    ``first``, so its differences are listed once, however many tokens it shares.
+    nodes, groups, parts = (cell.column(c).to_numpy() for c in ("node", "grp", "part"))
+    groups, lists = groups.copy(), cell.column("items").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    _, item, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(nodes)), sizes)[np.argsort(item, kind="stable")]
+    begin, ends, links = np.cumsum(held) - held, np.cumsum(sizes), []
+    across = parts.min() != parts.max()
+    for x in np.flatnonzero(parts == parts.min()):
+        own = item[ends[x] - sizes[x]:ends[x]]
+        n = held[own]
+        common = np.bincount(holders[np.repeat(begin[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(nodes))
+        linked = (100 * common >= percent * (sizes + sizes[x] - common)) & (groups != groups[x])
+        if across:
+            linked &= parts != parts[x]
+        joined, first = np.unique(groups[linked], return_index=True)
+        links += [(nodes[x], y) for y in nodes[linked][first]]
+        groups[np.isin(groups, joined)] = groups[x]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _crowd_links(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups of each crowd, from sets compared directly.
+
+    Sets that share a token meet at its most central set. Those around one central set are dealt into
+    parts of bounded size, and every two parts are a cell of their own, so no task holds a whole crowd.
     """
-    stars = _centres(crowd)
-    both = (stars.join(sets.select("node", F.col("items").alias("x")), "node")
-            .join(sets.select(F.col("node").alias("first"), F.col("items").alias("y")), "first"))
-    differ = cut_lineage(both.select("first", "node", F.size("x").alias("size"),
-                                     F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("items")))
-    items = differ.select("first", "node", F.explode("items").alias("item"))
-    lonely = (items.groupBy("first", "item").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-              .groupBy("first", "node").agg(F.count("*").alias("lonely")))
-    need = (100 + percent) * F.size("items") - (100 - percent) * F.col("size")
-    common = F.size("items") - F.coalesce("lonely", F.lit(0))
-    return (differ.join(lonely, ["first", "node"], "left").withColumn("need", need.cast("long"))
-            .select("node", "need", (2 * (100 + percent) * common - F.col("need")).alias("give")))
-
-
-def _bounded(matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The matrix with what each set needs and gives; outside crowds nothing is ruled out."""
-    crowd = matrix.where(F.col("groups") > CROWD)
-    inside = crowd.join(_crowd_bounds(crowd, sets, percent), "node").select("token", "node", "grp", "need", "give")
-    outside = matrix.where(F.col("groups") <= CROWD).select("token", "node", "grp", F.lit(-ANY).alias("need"), F.lit(ANY).alias("give"))
-    return outside.unionByName(inside)
+    ties = cut_lineage(crowd.select("first", "node", "grp").distinct().join(sets.select("node", F.size("items").alias("size")), "node"))
+    parts = (ties.groupBy("first").agg(F.ceil(F.sum("size") / CELL_ITEMS).alias("parts"), F.min("grp").alias("x"), F.max("grp").alias("y"))
+             .where("x < y").select("first", "parts"))
+    placed = ties.join(parts, "first").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    cells = (placed.select("first", "node", "grp", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+             .select("first", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "part", "node", "grp"))
+    return cells.join(sets, "node").groupBy("first", "row", "column").applyInArrow(
+        lambda cell: _spanning_links(cell, percent), "a bigint, b bigint")
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -291,16 +294,17 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     matrix = matrix.join(groups, "node", "left").select("token", "node", "first", F.coalesce("component", "node").alias("grp"))
     for _ in range(2):  # sets that go leave other tokens to a single group
         apart = matrix.groupBy("token").agg(F.count_distinct("grp").alias("groups")).where("groups > 1")
-        matrix = cut_lineage(_promising(matrix.drop("groups").join(apart, "token"), least))
-    matrix = _stored(_bounded(matrix, sets, percent))
+        matrix = _stored(_promising(matrix.drop("groups").join(apart, "token"), least))
+    links = links.unionByName(_stored(_crowd_links(matrix.where(F.col("groups") > CROWD), sets, percent)))
 
-    unions = matrix.groupBy("token", F.col("grp").alias("other")).agg(F.min("need").alias("least_need"), F.max("give").alias("most_given"))
-    bound = (matrix.join(unions, "token").where("grp < other and need <= most_given and least_need <= give")
+    # Sets that share no token of a crowd have all their common tokens here.
+    matrix = matrix.where(F.col("groups") <= CROWD)
+    unions = matrix.select("token", F.col("grp").alias("other")).distinct()
+    bound = (matrix.join(unions, "token").where("grp < other")
              .groupBy("node", "other").agg(F.count("*").alias("shared"))
              .join(least, "node").where("shared >= least").select("node", "other"))
-    members = matrix.select("token", F.col("node").alias("member"), F.col("grp").alias("other"),
-                            F.col("need").alias("member_need"), F.col("give").alias("member_gives"))
-    opened = (matrix.join(bound, "node").join(members, ["token", "other"]).where("need <= member_gives and member_need <= give")
+    members = matrix.select("token", F.col("node").alias("member"), F.col("grp").alias("other"))
+    opened = (matrix.join(bound, "node").join(members, ["token", "other"])
               .groupBy(F.col("node").alias("a"), F.col("member").alias("b")).agg(F.count("*").alias("shared"))
               .join(least.withColumnRenamed("node", "a"), "a").where("shared >= least").select("a", "b"))
     links = links.unionByName(_confirmed(opened, sets, percent))
