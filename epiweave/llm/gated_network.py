@@ -11,6 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+BLOCK = 1024  # states whose next words are predicted at a time; the figures of more don't fit a core's cache
+SEQUENCES = 1024  # texts that are scored side by side
+
+
 @dataclass
 class Shape:
     """Ids below ``words`` are vocabulary words, ``per_class`` to a class; each further id is a
@@ -32,9 +36,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _softmax(x: np.ndarray, places: np.ndarray, errors: bool) -> np.ndarray:
+    """The log-probability of one place in each column of ``x``. With ``errors``, ``x`` becomes the error of the prediction."""
+    columns = np.arange(x.shape[1])
+    x -= x.max(0)
+    found = x[places, columns]
+    np.exp(x, out=x)
+    total = x.sum(0)
+    if errors:
+        x /= total
+        x[places, columns] -= 1
+    return found - np.log(total)
 
 
 class Network:
@@ -50,40 +62,43 @@ class Network:
         if spare:
             self.p["wb"][-1, shape.per_class - spare:] = -1e4  # places without a word
 
-    def step(self, ids: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The states after one more word with the inputs ``x``. Each column is a sequence, so that every gate lies in one piece."""
         n = self.hidden
-        x, u = self.p["x"][ids], h @ self.p["u"]
-        gates = _sigmoid(x[:, :2 * n] + u[:, :2 * n])
-        z, reset, inner = gates[:, :n], gates[:, n:], u[:, 2 * n:]
-        new = np.tanh(x[:, 2 * n:] + reset * inner)
+        u = self.p["u"].T @ h
+        gates, inner = _sigmoid(x[:2 * n] + u[:2 * n]), u[2 * n:]
+        z, reset = gates[:n], gates[n:]
+        new = np.tanh(x[2 * n:] + reset * inner)
         return new + z * (h - new), (h, z, reset, inner, new)
 
     def log_likelihood(self, h: np.ndarray, ids: np.ndarray, grads: dict | None = None) -> np.ndarray:
         """log P(ids) after states ``h``; with ``grads``, adds up gradients and keeps that of h."""
         classes = self.shape.classes(ids)
-        rows = np.arange(len(ids))
-        log_c = _log_softmax(h @ self.p["c"] + self.p["cb"])
-        total = log_c[rows, classes].copy()
-        if grads is not None:
-            d = np.exp(log_c)
-            d[rows, classes] -= 1
-            grads["c"] += h.T @ d
-            grads["cb"] += d.sum(0)
-            grads["h"] = d @ self.p["c"].T
         order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(self.shape.word_classes + 1))
-        for k in range(self.shape.word_classes):
-            at = order[ends[k]:ends[k + 1]]
-            if len(at):
-                log_w = _log_softmax(h[at] @ self.p["w"][k] + self.p["wb"][k])
-                place = ids[at] - k * self.shape.per_class
-                total[at] += log_w[np.arange(len(at)), place]
-                if grads is not None:
-                    d = np.exp(log_w)
-                    d[np.arange(len(at)), place] -= 1
-                    grads["w"][k] += h[at].T @ d
-                    grads["wb"][k] += d.sum(0)
-                    grads["h"][at] += d @ self.p["w"][k].T
+        classes, places, h = classes[order], ids[order] % self.shape.per_class, h[order]
+        found, back = np.zeros(len(ids), np.float32), np.zeros_like(h)
+
+        def predict(at: slice, right: np.ndarray, weights: tuple, sums: tuple | None) -> None:
+            x = weights[0].T @ h[at].T
+            x += weights[1][:, None]
+            found[at] += _softmax(x, right, sums is not None)
+            if sums is not None:
+                sums[0][...] += (x @ h[at]).T
+                sums[1][...] += x.sum(1)
+                back[at] += x.T @ weights[0].T
+
+        for at in range(0, len(ids), BLOCK):
+            part = slice(at, at + BLOCK)
+            predict(part, classes[part], (self.p["c"], self.p["cb"]), grads and (grads["c"], grads["cb"]))
+        ends = np.searchsorted(classes, np.arange(self.shape.word_classes + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            part = slice(ends[k], ends[k + 1])
+            predict(part, places[part], (self.p["w"][k], self.p["wb"][k]), grads and (grads["w"][k], grads["wb"][k]))
+        total = np.empty_like(found)
+        total[order] = found
+        if grads is not None:
+            grads["h"] = np.empty_like(back)
+            grads["h"][order] = back
         return total
 
     def train(self, stream: np.ndarray, window: int = 24, streams: int = 96, steps: int | None = 500, rate: float = 0.01) -> None:
@@ -94,33 +109,36 @@ class Network:
         length = -(-len(stream) // streams)
         data = np.resize(stream, (streams, length))  # the last stream is filled up from the start
         m, v = self.moments
-        h, at, n = np.zeros((streams, self.hidden), np.float32), 0, self.hidden
+        h, at, n = np.zeros((self.hidden, streams), np.float32), 0, self.hidden
         for t in range(1, (steps or -(-(length - 1) // window)) + 1):
             if at + 1 >= length:
                 at, h = 0, np.zeros_like(h)
             part = data[:, at:at + window + 1]
             at += window
             states, kept = [], []
-            for i in range(part.shape[1] - 1):
-                h, cache = self.step(part[:, i], h)
+            for x in self.p["x"][part[:, :-1].T].transpose(0, 2, 1).copy():
+                h, cache = self.step(x, h)
                 states.append(h)
                 kept.append(cache)
             if not states:
                 return
             g = {k: np.zeros_like(a) for k, a in self.p.items()}
-            self.log_likelihood(np.concatenate(states), part[:, 1:].T.ravel(), g)
-            above = g.pop("h").reshape(len(states), streams, n)
-            back = np.zeros_like(h)
+            self.log_likelihood(np.concatenate([h.T for h in states]), part[:, 1:].T.ravel(), g)
+            above = g.pop("h").reshape(len(states), streams, n).transpose(0, 2, 1).copy()
+            back, d_x = np.zeros_like(h), np.empty((3 * n, len(states), streams), np.float32)
             for i in range(len(states) - 1, -1, -1):
                 before, z, reset, inner, new = kept[i]
                 d = above[i] + back
                 d_new = d * (1 - z) * (1 - new * new)
-                d_z = d * (before - new) * z * (1 - z)
-                d_reset = d_new * inner * reset * (1 - reset)
-                d_u = np.concatenate([d_z, d_reset, d_new * reset], 1)
-                np.add.at(g["x"], part[:, i], np.concatenate([d_z, d_reset, d_new], 1))
-                g["u"] += before.T @ d_u
-                back = d * z + d_u @ self.p["u"].T
+                d_u = np.concatenate([d * (before - new) * z * (1 - z), d_new * inner * reset * (1 - reset), d_new])
+                d_x[:, i] = d_u
+                d_u[2 * n:] *= reset
+                g["u"] += before @ d_u.T
+                back = d * z + self.p["u"] @ d_u
+            read, columns = part[:, :-1].T.ravel(), np.zeros(g["x"].shape[::-1], np.float32)
+            for column, d in zip(columns, d_x.reshape(3 * n, -1), strict=True):  # much faster than adding rows
+                np.add.at(column, read, d)
+            g["x"] = columns.T.copy()
             scale = 1 / (streams * len(states))
             now = rate * min(1, 4 * (1 - t / (steps + 1))) if steps else rate
             self.steps += 1
@@ -136,23 +154,30 @@ class Network:
         The sequences advance together in windows, longest first; their states are carried over.
         """
         order = np.argsort([-len(t) for t in texts], kind="stable")
-        lengths = np.array([len(texts[i]) for i in order])
-        total, h = np.zeros(len(texts)), np.zeros((len(texts), self.hidden), np.float32)
+        total = np.zeros(len(texts))
+        for at in range(0, len(order), SEQUENCES):
+            part = order[at:at + SEQUENCES]
+            total[part] = self._score([texts[i] for i in part], start, window)
+        return total
+
+    def _score(self, texts: list[np.ndarray], start: int, window: int) -> np.ndarray:
+        """``score`` for texts that are sorted by falling length."""
+        joined, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+        starts = np.cumsum(lengths) - lengths
+        total, h = np.zeros(len(texts)), np.zeros((self.hidden, len(texts)), np.float32)
         last = np.full(len(texts), start)
-        for at in range(0, int(lengths[0]) if len(texts) else 0, window):
+        for at in range(0, int(lengths[0]), window):
             live = int((lengths > at).sum())
-            ids = np.full((live, window), -1)
-            for row in range(live):
-                part = texts[order[row]][at:at + window]
-                ids[row, :len(part)] = part
-            states, h, last = [], h[:live], last[:live]
-            for i in range(min(window, int(lengths[0]) - at)):
-                h, _ = self.step(last, h)
-                states.append(h)
-                last = np.maximum(ids[:, i], 0)
-            seen = ids[:, :len(states)].T
-            there = seen >= 0
-            found = np.zeros(seen.shape)
-            found[there] = self.log_likelihood(np.stack(states)[there], seen[there])
-            total[order[:live]] += found.sum(0)
+            steps = np.arange(at, min(at + window, int(lengths[0])))[:, None]
+            there = steps < lengths[:live]
+            ids = np.where(there, joined[np.minimum(starts[:live] + steps, len(joined) - 1)], 0)
+            states, h, last = [], h[:, :live].copy(), last[:live]
+            before = np.vstack([last, ids])
+            for x in self.p["x"][before[:-1]].transpose(0, 2, 1).copy():
+                h, _ = self.step(x, h)
+                states.append(h.T)
+            last = before[-1]
+            found = np.zeros(there.shape)
+            found[there] = self.log_likelihood(np.stack(states)[there], ids[there])
+            total[:live] += found.sum(0)
         return total

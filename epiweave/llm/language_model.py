@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.llm.gated_network import Network, Shape
-from epiweave.llm.texts import hashes, utf8, words
+from epiweave.llm.texts import utf8
 from epiweave.session import cut_lineage
 
 ENDINGS = 32  # classes of words outside the vocabulary
@@ -37,17 +37,25 @@ PIECES = 16  # the weights are averaged in so many pieces
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A key for each word of some texts, and the number of words of each text.
 
-    The upper 5 bits of a key are the class of the word's last two bytes, the rest is a hash.
+    The upper 5 bits of a key are the class of the word's last byte, the rest is a hash: the sum
+    of a mixed number for each byte and its place in the word. All words are hashed at once.
     """
-    found = [words(t) for t in texts]
-    joined = [w for f in found for w in f]
-    if not joined:
-        return np.zeros(0, np.int64), np.zeros(len(texts), int)
-    line = np.frombuffer(b" " + b" ".join(joined) + b" ", np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, joined), int, len(joined)) + 1)
-    ending = (line[ends - 1].astype(np.uint64) * np.uint64(7) + line[ends]) % np.uint64(ENDINGS)
-    keys = (hashes(joined) >> np.uint64(5)) | (ending << np.uint64(59))
-    return keys.view(np.int64), np.array([len(f) for f in found])
+    line = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
+    space = (line == 32) | ((line >= 9) & (line <= 13))
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)])))
+    if not len(starts):
+        return np.zeros(0, np.int64), sizes
+    lengths = ends - starts
+    firsts = np.cumsum(lengths) - lengths
+    letters = line[~space]
+    mixed = (np.arange(len(letters)) - np.repeat(firsts, lengths)).astype(np.uint64) << np.uint64(8) | letters
+    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
+        mixed = (mixed + np.uint64(1)) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(32)
+    ending = line[ends - 1].astype(np.uint64) * np.uint64(7) % np.uint64(ENDINGS)
+    return ((np.add.reduceat(mixed, firsts) >> np.uint64(5)) | (ending << np.uint64(59))).view(np.int64), sizes
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -88,9 +96,11 @@ class Model:
         """The ids of all texts in a row, each text with its end."""
         keys, sizes = word_keys(texts)
         ids = (keys.view(np.uint64) >> np.uint64(59)).astype(int) + self.network.shape.words
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            ids = np.where((self.keys[at] == keys) & (self.ids[at] >= 0), self.ids[at], ids)
+        chosen = np.flatnonzero(self.ids >= 0)
+        if len(chosen):
+            vocabulary = self.keys[chosen]
+            at = np.minimum(np.searchsorted(vocabulary, keys), len(chosen) - 1)
+            ids = np.where(vocabulary[at] == keys, self.ids[chosen][at], ids)
         return np.insert(ids, np.cumsum(sizes), self.network.shape.words + ENDINGS)
 
     def read(self, texts: list[bytes]) -> list[tuple]:
