@@ -17,21 +17,24 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epiweave.llm.texts import slices, utf8
+from epiweave.llm.texts import slices
 from epiweave.session import cut_lineage
 
 MARK = b"TOKENS01"
 FILE_TOKENS = 4 * 2**20  # a file ends with the document that reaches this many ids
 KNOWN_WORDS = 2**20  # words that a worker remembers, about 200 bytes each
+SLICE_BYTES = 4 * 2**20  # texts that are encoded at once; more of them share more words
 BROADCAST_FILES = 100_000  # one row of about 40 bytes each
 
 
@@ -105,19 +108,40 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer, self.by_word, self.known = Tokenizer.from_str(vocabulary), by_word, {}
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def _learned(self, words: list[str]) -> Iterator[bytes]:
+        """Encode new words in lines of 200, and cut the ids where a word begins: much faster than one by one."""
+        lines = [words[at:at + 200] for at in range(0, len(words), 200)]
+        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+            ids, offsets = np.array(found.ids, "<u4").tobytes(), found.offsets
+            places = np.fromiter(map(itemgetter(0), offsets), np.int64, len(offsets))
+            ends = np.cumsum(np.fromiter(map(len, line), np.int64, len(line)) + 1)
+            cuts = [0, *(4 * np.searchsorted(places, ends)).tolist()]
+            every = [ids[start:end] for start, end in pairwise(cuts)]
+            self.known.update(zip(line, every))
+            yield from every
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
         if not self.by_word:
-            return self._ids(texts)
-        words = [text.split() for text in texts]
+            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return [np.array(e.ids, "<u4") for e in found]
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        found = list(map(self.known.get, distinct))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for at, ids in zip(new, self._learned([distinct[at] for at in new])):
+            found[at] = ids
+        # Each word of the texts takes its stretch of the ids of the distinct words.
+        sizes, used = np.fromiter(map(len, found), np.int64, len(found)) // 4, coded.indices.to_numpy()
+        n, starts = sizes[used], np.cumsum(sizes) - sizes
+        ends = np.cumsum(n)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts[used] - ends + n, n) + np.arange(n.sum())]
+        cuts = np.append(0, ends)[words.offsets.to_numpy()].tolist()
+        return [ids[start:end] for start, end in pairwise(cuts)]
 
 
 # Tasks that follow each other in a worker share what it knows.
@@ -134,11 +158,12 @@ def _file(number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> pa.R
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, by_word: bool) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(vocabulary, by_word), np.array([end_id], "<u4").tobytes()
+    encoder, end = _encoder(vocabulary, by_word), np.array([end_id], "<u4")
     number, doc_ids, ids, size = 0, [], [], 0
-    for part in slices(batches):
-        for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(utf8(part.column("text")))):
-            ids.append(np.frombuffer(found + end, "<u4"))
+    parts = (part for batch in batches for part in slices([batch], 1 + batch.num_rows * SLICE_BYTES // (batch.nbytes + 1)))
+    for part in parts:
+        for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
+            ids.append(np.concatenate([found, end]))
             doc_ids.append(doc_id)
             size += len(ids[-1])
             if size >= FILE_TOKENS:

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,6 +96,29 @@ def test_token_files_give_back_every_token(spark, tmp_path, monkeypatch):
             start += n
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read(), by_word=True)
+    tokenizer, results = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch(self, lines, **options):
+            results.extend(lines)
+            return tokenizer.encode_batch(lines, **options)
+
+        encode_batch_fast = encode_batch
+
+    encoder.tokenizer = Counting()
+    r = random.Random(4)
+    odd = ["e\u0301", "\u0301x", "\u0130x", "it's", "<|endoftext|>", "a<|endoftext|>b", "x\x85y", "\u3000", "\u4e2d\u6587", "\U0001f600!", "\x00"]
+    texts = [None, "", " \t"] + [" ".join(r.choice([*odd, f"w{r.random()}"]) for _ in range(200)) + "\n" for _ in range(50)]
+    for _ in range(2):  # the second time, every word is known
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert len(results) < 10
+    assert encoder.encode(pa.array(texts)[:0]) == []
+
+
 def test_single_tokens_are_found_without_the_rest():
     r = np.random.default_rng(5)
     for largest in (1, 255, 256, 70_000, 2**32):
