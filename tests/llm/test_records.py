@@ -110,6 +110,7 @@ def test_new_words_are_encoded_many_at_a_time():
 
     encoder.tokenizer = Counting()
     r = random.Random(4)
+    # Odd words, made up for the test.
     odd = ["e\u0301", "\u0301x", "\u0130x", "it's", "<|endoftext|>", "a<|endoftext|>b", "x\x85y", "\u3000", "\u4e2d\u6587", "\U0001f600!", "\x00"]
     texts = [None, "", " \t"] + [" ".join(r.choice([*odd, f"w{r.random()}"]) for _ in range(200)) + "\n" for _ in range(50)]
     for _ in range(2):  # the second time, every word is known
