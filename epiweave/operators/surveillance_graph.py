ingest_flu_surveillance: shuffle only what the graph takes from the feed

Symptom: ingest_flu_surveillance wrote 440 MB and read 466 MB of shuffle data for 0.07 GB of input tables.
Evidence: 345 MB were whole feed lines. They were checkpointed with every column, so Spark could not leave out dates and counts that the graph never stores, and blank or '0' detections took as much room as real ones. The latest taxon records were also shuffled four times.
Fix: Choose the columns of the graph before the checkpoint, turn detections that make no edge into nulls before the shuffle, and store the latest taxon records once.
Effect: at 1 GB of input CPU 1843 -> 1293 s, shuffle 4.43 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.42 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 6944 -> 5171 s, shuffle 26.54 -> 13.77 GB, spill 21.21 -> 3.51 GB, read 5.44 -> 2.54 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1688 -> 1299 s, shuffle 4.50 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.42 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 872 -> 570 MB.

@@ -7,7 +7,7 @@ by the exact territory text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiweave.functions.columns import parse_count, parse_iso_date, vertex_id
@@ -36,16 +36,29 @@ def country_zone_edges(feed: DataFrame) -> DataFrame:
         F.min_by("transmission_zone", "feed_row").alias("zone"))
 
 
-def flu_report_nodes(lines: DataFrame) -> DataFrame:
+def flu_report_nodes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One report per retained line, keyed by its pre-filter ordinal.
 
     ``lines`` are the retained lines with ``row_ordinal`` (``retained_with_ordinal``).
+    ``keep`` names further columns of the lines to carry along.
     """
     return lines.select(
         "row_ordinal", F.col("territory").alias("country"),
         parse_iso_date("start_date").alias("start"), F.lit(REPORT_DURATION_DAYS).alias("duration"),
         parse_count("collected").alias("collected"), parse_count("processed").alias("processed"),
-        parse_count("total_positive").alias("positive"), parse_count("total_negative").alias("negative"))
+        parse_count("total_positive").alias("positive"), parse_count("total_negative").alias("negative"), *(keep or []))
+
+
+def _is_detected(value: str) -> Column:
+    return ~F.coalesce(F.col(value), F.lit("")).isin("", "0")
+
+
+def without_empty_detections(feed: DataFrame) -> DataFrame:
+    """The feed with null in place of blank and '0' detections, which make no edges.
+
+    Most detections are of this kind, and nulls take far less room than texts when lines are shuffled.
+    """
+    return feed.withColumns({c: F.when(_is_detected(c), F.col(c)) for c in FLU_DETECTION_COLUMNS if c in feed.columns})
 
 
 def detection_edges(lines: DataFrame, agent_map: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -59,7 +72,7 @@ def detection_edges(lines: DataFrame, agent_map: DataFrame, keep: list[str] | No
     cols = [c for c in FLU_DETECTION_COLUMNS if c in lines.columns]
     long = lines.unpivot(["row_ordinal", *(keep or [])], cols, "feed_column", "value")
     return (
-        long.filter(~F.coalesce(F.col("value"), F.lit("")).isin("", "0"))
+        long.filter(_is_detected("value"))
         .join(F.broadcast(agent_map.select("feed_column", "tax_id")), "feed_column")
         .select("row_ordinal", *(keep or []), "feed_column", "tax_id",
                 F.when(F.col("value").rlike(r"^[0-9]+$"), F.col("value").try_cast("bigint")).alias("count"))

@@ -160,15 +160,21 @@ def territory_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_flu_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed into the surveillance graph, store it, and count what was stored."""
+    """Load the feed into the surveillance graph, store it, and count what was stored.
+
+    The reports are stored once with what the graph takes from their lines. Choosing these columns before
+    the checkpoint keeps all others out of the scan and the shuffles.
+    """
     inp = Inputs(spark, tables_dir)
-    lines = cut_lineage(fd.retained_with_ordinal(inp.flu))
-    zones = sg.transmission_zone_nodes(lines)
-    countries = sg.country_zone_edges(lines)
-    reports = sg.flu_report_nodes(lines)
+    lines = fd.retained_with_ordinal(sg.without_empty_detections(inp.flu)).withColumn(
+        "line", F.struct("feed_row", "territory", "transmission_zone", "collected"))
+    reports = cut_lineage(sg.flu_report_nodes(lines, ["line", *FLU_DETECTION_COLUMNS]).select(
+        "row_ordinal", "country", "line", *FLU_DETECTION_COLUMNS))
+    zones = sg.transmission_zone_nodes(reports.select("line.*"))
+    countries = sg.country_zone_edges(reports.select("line.*"))
     amap = rs.agent_taxon_map(inp.table("flu_reports").columns, inp.agents, inp.names)
-    detections = sg.detection_edges(lines, amap)
-    records = tx.latest_taxon_records(inp.taxa)
+    detections = sg.detection_edges(reports, amap)
+    records = cut_lineage(tx.latest_taxon_records(inp.taxa))  # both tables use it twice
     tv, te = tx.lineage_subgraph(records, amap.select("tax_id"))
 
     def v(df, label, idc, name):

@@ -63,3 +63,13 @@ def test_ingest_reads_the_feed_twice_at_most(spark, sf0001, monkeypatch):
     monkeypatch.setattr(common, "read_flu_feed", lambda *a: reads.append(1) or read(*a))
     surveillance.ingest_flu_surveillance(spark, sf0001)
     assert len(reads) <= 2
+
+
+def test_ingest_shuffles_only_what_the_graph_takes_from_the_feed(spark, sf0001, monkeypatch):
+    plans, cut = [], surveillance.cut_lineage
+    monkeypatch.setattr(surveillance, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    surveillance.ingest_flu_surveillance(spark, sf0001)
+    aggregates = [line for plan in plans for line in plan.splitlines() if "Aggregate [feed_row" in line]
+    assert aggregates
+    for column in ("start_date", "processed", "total_positive", "total_negative", "received_at"):
+        assert not [line for line in aggregates if column in line]
