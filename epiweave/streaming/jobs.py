@@ -74,8 +74,12 @@ def _run(writer, checkpoint: str, sink: str | None = None) -> None:
 
 
 def typed_report_stream(lines: DataFrame) -> DataFrame:
-    """Retained lines, de-duplicated on ``feed_row`` across batches, typed."""
-    return fd.type_reports(lines.filter(fd.is_retained()).dropDuplicates(["feed_row"]))
+    """Retained lines, typed, de-duplicated on ``feed_row`` across batches.
+
+    Lines are typed first because dates and numbers take less room in the shuffle than their texts.
+    """
+    typed = fd.type_reports(lines.filter(fd.is_retained()), id_name="feed_row")
+    return typed.dropDuplicates(["feed_row"]).withColumnRenamed("feed_row", "report_id")
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -188,3 +188,28 @@ def test_weekly_anomalies_compare_weeks_without_joining_their_pairs(spark):
     assert rows[2011].devs == pytest.approx((weeks[11][2] - statistics.mean(earlier)) / statistics.stdev(earlier), rel=1e-5)
     assert rows[2000].baseline_weeks == 0 and rows[2000].devs is None
     assert found.select("baseline_weeks")._jdf.queryExecution().executedPlan().toString().count("Join") == 1  # back to the weeks
+
+
+def test_lines_are_typed_before_copies_are_looked_for(spark, place):
+    # In a plan, what stands below the removal of copies happens before its shuffle.
+    _arrive(place["src"], "a.parquet", FLU_FEED_SCHEMA, FLU_BASE, [dict(feed_row=1)])
+    totals = sj.weekly_totals_stream(sj.file_stream(spark, place["src"], FLU_FEED_SCHEMA))
+    plan = totals._jdf.queryExecution().analyzed().toString()
+    above, below = plan.split("Deduplicate")
+    assert "start_date" in below and "start_date" not in above
+
+
+def test_odd_lines_count_once_with_the_values_that_came_first(spark, place):
+    # Made-up lines: no number, no territory, unreadable figures, and a line that comes back with other values.
+    def run():
+        src = sj.file_stream(spark, place["src"], FLU_FEED_SCHEMA)
+        return {(r["country"], str(r["week_start"])): (r["reports"], r["processed"], r["positive"])
+                for r in sj.weekly_positivity(spark, src, place["sink"], place["ckpt"]).collect()}
+
+    _arrive(place["src"], "a.parquet", FLU_FEED_SCHEMA, FLU_BASE,
+            [dict(feed_row=None), dict(feed_row=None), dict(feed_row=1, territory=None, processed="x"),
+             dict(feed_row=2, start_date="soon"), dict(feed_row=3, start_date="2020-01-13", total_positive=None)])
+    first = {("T", "2020-01-06"): (1, 10, 2), (None, "2020-01-06"): (1, None, 2), ("T", "2020-01-13"): (1, 10, 0)}
+    assert run() == first
+    _arrive(place["src"], "b.parquet", FLU_FEED_SCHEMA, FLU_BASE, [dict(feed_row=2), dict(feed_row=3, processed="99"), dict(feed_row=None)])
+    assert run() == first
