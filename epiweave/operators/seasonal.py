weekly_positivity_anomaly_stream: shuffle weeks, not their anchors in earlier years

Symptom: weekly_positivity_anomaly_stream wrote 386 MB and read 393 MB of shuffle data for 0.07 GB of input, and spilled 83 MB.
Evidence: 195 MB were anchors, up to twenty for each week, that were listed before the shuffles. The search for weeks that a batch affects also covered the weeks that the batch changed itself and that are scored anyway.
Fix: Shuffle weeks and history once by country and list the anchors afterwards; search only among the weeks that did not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1631 -> 1411 s, shuffle 2.31 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 179 -> 179 MB; at 6 GB of input CPU 5854 -> 5242 s, shuffle 9.63 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.82 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 182 -> 182 MB; with hot keys, at 1 GB of input CPU 1586 -> 1516 s, shuffle 2.34 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 179 -> 179 MB.

@@ -208,18 +208,24 @@ def season_windows(points: DataFrame, history: DataFrame, date: str, years: int,
     beforehand, and listing every pair of a point and a start would multiply the rows by the length of
     a season. Instead each country's days are read once in order, with a window that moves along: there is one
     row for each day that is an anchor, however many points share it.
+
+    Points and history are shuffled by country before the anchors are listed, which are many times as many.
+    The number of partitions is set, as adaptive execution would go by the size before that.
     """
-    anchors = (
-        points.select("country", F.col(date).alias("_date")).distinct()
-        .withColumn("_years", F.explode(F.sequence(F.lit(1), F.lit(years))))
-        .groupBy("country", F.add_months("_date", -12 * F.col("_years")).alias("start"))
-        .agg(F.collect_list("_date").alias("_dates"))
+    n_parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    figures = [c for c in history.columns if c not in ("country", "start")]
+    anchors = F.transform(F.sequence(F.lit(1), F.lit(years)), lambda year: F.add_months("_date", -12 * year))
+    days = (
+        history.withColumn("_row", F.monotonically_increasing_id())  # keeps equal rows of the history apart
+        .unionByName(points.select("country", F.col(date).alias("_date")).distinct(), allowMissingColumns=True)
+        .repartition(n_parts, "country")
+        .withColumn("start", F.explode(F.when(F.col("_row").isNull(), anchors).otherwise(F.array("start"))))
+        .groupBy("country", "start", "_row", *figures).agg(F.collect_list("_date").alias("_dates"))
     )
     season = Window.partitionBy("country").orderBy(F.unix_date("start")).rangeBetween(1 - half_width, half_width - 1)
     return (
-        history.unionByName(anchors, allowMissingColumns=True)
-        .select("country", "_dates", *[total.over(season).alias(name) for name, total in totals.items()])
-        .filter("_dates is not null")
+        days.select("country", "_dates", *[total.over(season).alias(name) for name, total in totals.items()])
+        .filter(F.size("_dates") > 0)
         .select("country", F.explode("_dates").alias(date), *totals)
     )
 

@@ -176,7 +176,8 @@ def weekly_positivity_anomalies(spark: SparkSession, source: DataFrame, path: st
         if changed.isEmpty():
             return
         weeks = cut_lineage(_positivity_weeks(latest_versions(spark, totals, ["country", "week_start"], agg.schema)))
-        touched = weeks.select("country", "week_start").join(changed.select("country").distinct(), "country", "left_semi")
+        others = weeks.select("country", "week_start").join(changed, ["country", "week_start"], "left_anti")
+        touched = others.join(changed.select("country").distinct(), "country", "left_semi")
         later = season_windows(touched, changed.withColumnRenamed("week_start", "start").withColumn("new", F.lit(1)),
                                "week_start", years, new=F.count("new")).filter("new > 0")
         revised = weeks.join(later.select("country", "week_start").unionByName(changed).distinct(), ["country", "week_start"], "left_semi")

@@ -114,6 +114,18 @@ def test_season_windows_count_each_start_near_an_anchor_without_joining_pairs(sp
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_season_windows_list_anchors_after_the_shuffle_and_keep_odd_rows(spark):
+    day, before = dt.date(2013, 3, 4), dt.date(2012, 3, 5)
+    history = spark.createDataFrame([("x", before, 2.0), ("x", before, 2.0), ("x", None, 5.0), (None, before, 7.0), ("x", before, None)],
+                                    "country string, start date, value double")
+    points = spark.createDataFrame([("x", day), ("x", None), (None, day), ("z", day)], "country string, day date")
+    found = ss.season_windows(points, history, "day", 1, n=F.count("value"), total=F.sum("value"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("x", day, 2, 4.0), (None, day, 1, 7.0), ("z", day, 0, None)], key=str)
+    assert ss.season_windows(points, history.limit(0), "day", 3, n=F.count("value")).count() == 9
+    plan = found.select("*")._jdf.queryExecution().executedPlan().toString()  # a copy that has not run has one plan
+    assert plan.count("Generate explode(") == 2 and "Exchange" not in plan[:plan.rindex("Generate explode(")]
+
+
 def test_seasonal_zscores_read_the_reports_once(spark):
     # Two reports a week, one without a number of positives in the last one.
     rows = [(i, "A", dt.date(2014 + i // 2, 3, 4), 3 * i % 7, 9) for i in range(10)] + [(10, "A", dt.date(2019, 3, 4), 8, 9), (11, "A", dt.date(2019, 3, 4), None, 9)]
